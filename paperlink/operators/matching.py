@@ -237,6 +237,8 @@ def cross_baseline(
     """
     ra = field_features(distinct_rows(a), fields, feature)
     rb = field_features(distinct_rows(b), fields, feature)
-    cands = ra.select(F.col("rk").alias("lk")).crossJoin(rb.select(F.col("rk").alias("rk2")))
-    scored = score_pairs(cands, ra, rb, fields, measure)
+    lf = ra.select(F.col("paper_id").alias("left_id"), *[F.col(f"f_{f}").alias(f"l_{f}") for f in fields])
+    rf = rb.select(F.col("paper_id").alias("right_id"), *[F.col(f"f_{f}").alias(f"r_{f}") for f in fields])
+    score = sim.field_mean([measure(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields])
+    scored = lf.crossJoin(rf).select("left_id", "right_id", score.alias("score"))
     return best_score(scored.where(F.col("score") >= threshold))
