@@ -129,3 +129,77 @@ def choose_survivors(rows: DataFrame, group: str, priority: Sequence[Column], ke
     packed = F.struct(*[F.col(c) for c in keep])
     best = rows.groupBy(group).agg(F.min_by(packed, F.struct(*priority)).alias("row"))
     return best.select(group, *[F.col(f"row.{c}").alias(c) for c in keep])
+
+
+def running_min(df: DataFrame, group: str, order: str, value: str, chunk: str) -> DataFrame:
+    """Replace ``value`` by its running minimum within ``group`` in ``order`` (nulls ignored).
+
+    ``chunk`` must grow with ``order``, such as a fixed-size range of a global position. Each
+    (group, chunk) is windowed on its own and a per-chunk summary carries the minimum of the
+    group's earlier chunks forward, so a group with a large share of the rows spreads over
+    as many tasks as it has chunks.
+    """
+    inside = Window.partitionBy(group, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        df.groupBy(group, chunk)
+        .agg(F.min(value).alias("_chunk_min"))
+        .select(group, chunk, F.min("_chunk_min").over(earlier).alias("_carry"))
+    )
+    return (
+        df.withColumn("_local", F.min(value).over(inside))
+        .join(carry, [group, chunk])
+        .withColumn(value, F.least("_local", "_carry"))
+        .drop("_local", "_carry")
+    )
+
+
+def first_fit_clusters(
+    edges: DataFrame,
+    left: str = "src",
+    right: str = "dst",
+    chunk_rows: int = 1 << 20,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+) -> DataFrame:
+    """Greedy clusters of ordered edges: each edge, in ascending (left, right) order, joins the
+    lowest-numbered cluster already holding either node, else starts a new cluster; clusters
+    never merge. Returns (cluster_no, node) memberships; a node may be in several clusters.
+
+    Left and right nodes must be disjoint name spaces. The cluster of an edge is the minimum
+    of the clusters of the previous edge on the same left node and the previous edge on the
+    same right node (clusters only get lower along a node's edges), and an edge with neither
+    starts a new cluster. So an edge's cluster is the earliest starting edge reachable
+    backwards through such links. Running minimums along left chains and right chains,
+    alternated until nothing changes, compute exactly that; the number of rounds is the
+    number of left/right alternations on the longest such path, not the number of edges.
+    """
+    distinct = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    e = number_consecutively(distinct, ["l", "r"], "pos")
+    first_l = e.groupBy("l").agg(F.min("pos").alias("fl"))
+    first_r = e.groupBy("r").agg(F.min("pos").alias("fr"))
+    e = (
+        e.join(first_l, "l")
+        .join(first_r, "r")
+        .select(
+            "l",
+            "r",
+            "pos",
+            F.floor(F.col("pos") / chunk_rows).alias("chunk"),
+            F.when((F.col("pos") == F.col("fl")) & (F.col("pos") == F.col("fr")), F.col("pos")).alias("c"),
+        )
+    )
+    e = cut_lineage(e)
+    for _ in range(max_rounds):
+        nxt = running_min(running_min(e, "l", "pos", "c", "chunk"), "r", "pos", "c", "chunk")
+        nxt = cut_lineage(nxt.select("l", "r", "pos", "chunk", "c"))
+        changed = nxt.join(e.select("pos", F.col("c").alias("before")), "pos").where(
+            ~F.col("c").eqNullSafe(F.col("before"))
+        )
+        e = nxt
+        if changed.isEmpty():
+            break
+    else:
+        raise RuntimeError(f"first-fit clustering did not settle in {max_rounds} rounds")
+    starts = number_consecutively(e.where(F.col("c") == F.col("pos")).select(F.col("pos").alias("c")), ["c"], "cluster_no")
+    members = e.join(starts, "c").select("cluster_no", F.explode(F.array("l", "r")).alias("node"))
+    return members.distinct()

@@ -69,3 +69,42 @@ def test_choose_survivors_prefers_order_with_nulls_last(spark):
     prio = [F.col("source"), -F.coalesce(F.length("title"), F.lit(0)), F.col("pid"), cluster.nulls_last(F.col("title"))]
     got = {r["grp"]: r["pid"] for r in cluster.choose_survivors(rows, "grp", prio, ["source", "pid", "title"]).collect()}
     assert got == {"g": "3", "h": "4"}
+
+
+def first_fit_by_hand(edges):
+    clusters = []
+    for l, r in sorted(set(edges)):
+        hit = [i for i, c in enumerate(clusters) if l in c or r in c]
+        if hit:
+            clusters[hit[0]].update((l, r))
+        else:
+            clusters.append({l, r})
+    return {(i + 1, n) for i, c in enumerate(clusters) for n in c}
+
+
+def first_fit(spark, edges, chunk_rows=1 << 20):
+    df = spark.createDataFrame(edges, "src string, dst string")
+    return {(r["cluster_no"], r["node"]) for r in cluster.first_fit_clusters(df, chunk_rows=chunk_rows).collect()}
+
+
+def test_first_fit_example(spark):
+    edges = [("L1", "R1"), ("L2", "R2"), ("L3", "R1"), ("L3", "R2")]
+    assert first_fit(spark, edges) == {(1, "L1"), (1, "R1"), (1, "L3"), (1, "R2"), (2, "L2"), (2, "R2")}
+
+
+def test_first_fit_random_against_sequential(spark):
+    rng = random.Random(5)
+    for chunk_rows in (4, 1 << 20):
+        edges = [(f"L{rng.randint(0, 25):02d}", f"R{rng.randint(0, 25):02d}") for _ in range(90)]
+        edges += [("L00", f"R{i:02d}") for i in range(30)]
+        assert first_fit(spark, edges, chunk_rows) == first_fit_by_hand(edges)
+
+
+def test_first_fit_job_on_saved_pairs(spark, odd):
+    from paperlink.plans import clusters
+    from paperlink.sources.tables import read_pairs
+
+    rows = read_pairs(spark, odd).where("run = 'title_initials' AND right_id IS NOT NULL").collect()
+    want = first_fit_by_hand([("a:" + r["left_id"], "b:" + r["right_id"]) for r in rows])
+    got = {(r["cluster_no"], r["node"]) for r in clusters.cluster_first_fit(spark, odd).collect()}
+    assert got == want
