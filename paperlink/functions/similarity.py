@@ -76,6 +76,14 @@ def word_edit_similarity(a: Column, b: Column) -> Column:
     )
 
 
+def word_edit_upper_bound(a: Column, b: Column) -> Column:
+    """An upper bound of ``word_edit_similarity`` for arrays of distinct words, from sizes and
+    the shared-word count only: the edit distance is at least max(|a|, |b|) - |a & b|."""
+    s = F.size(a) + F.size(b)
+    d_min = F.greatest(F.size(a), F.size(b)) - F.size(F.array_intersect(a, b))
+    return F.when(a.isNull() | b.isNull() | (s == 0), F.lit(0.0)).otherwise(1.0 - d_min / s)
+
+
 def rounded(score: Column, places: int = 9) -> Column:
     """Round a score before a threshold test, so (0.7 + 0.7 + 0.7) / 3 passes 0.7."""
     return F.round(score, places)

@@ -141,15 +141,22 @@ def score_pairs(
     right: DataFrame,
     fields: Sequence[str],
     measure: Callable[[Column, Column], Column],
+    bound: Callable[[Column, Column], Column] | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Join per-row features onto candidate row pairs and take the mean field score.
 
     ``left``/``right`` carry ``rk``, ``paper_id`` and ``f_<field>`` columns; candidates carry
-    ``lk`` and ``rk2``. Output: left_id, right_id, score (rounded to 9 places).
+    ``lk`` and ``rk2``. Output: left_id, right_id, score (rounded to 9 places). With a
+    ``bound`` (a cheap upper bound of ``measure``) and a ``threshold``, pairs whose mean bound
+    falls short are dropped before the measure is computed.
     """
     lf = left.select(F.col("rk").alias("lk"), F.col("paper_id").alias("left_id"), *[F.col(f"f_{f}").alias(f"l_{f}") for f in fields])
     rf = right.select(F.col("rk").alias("rk2"), F.col("paper_id").alias("right_id"), *[F.col(f"f_{f}").alias(f"r_{f}") for f in fields])
     joined = candidates.join(lf, "lk").join(rf, "rk2")
+    if bound is not None and threshold is not None:
+        ub = sim.field_mean([bound(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields])
+        joined = joined.where(ub >= threshold)
     score = sim.field_mean([measure(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields])
     return joined.select("left_id", "right_id", score.alias("score"))
 
@@ -242,3 +249,98 @@ def cross_baseline(
     score = sim.field_mean([measure(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields])
     scored = lf.crossJoin(rf).select("left_id", "right_id", score.alias("score"))
     return best_score(scored.where(F.col("score") >= threshold))
+
+
+def char_dice_baseline(
+    a: DataFrame,
+    b: DataFrame,
+    threshold: float = 0.7,
+    fields: Sequence[str] = BASELINE_FIELDS,
+    cheap_fields: Sequence[str] = ("year", "venue"),
+) -> DataFrame:
+    """All A-B row pairs whose mean character-set Dice over ``fields`` reaches ``threshold``.
+
+    Exact without a cross join. The other fields score at most 1 each, so a matching pair
+    needs the ``cheap_fields`` (few distinct values: years and venues) to sum to at least
+    k*t - (k - c). Rows are grouped into classes of equal cheap-field character sets; class
+    pairs that can reach that sum must share a character in one of those fields, so they come
+    from an equi-join of the (small) class tables on (field, character). Only rows of
+    feasible class pairs are paired and scored.
+    """
+    k, c = len(fields), len(cheap_fields)
+    need = k * threshold - (k - c) - 1e-9
+    ra = field_features(distinct_rows(a), fields, text.word_char_set)
+    rb = field_features(distinct_rows(b), fields, text.word_char_set)
+    cls = F.md5(F.to_json(F.struct(*[F.array_sort(F.col(f"f_{f}")).alias(f) for f in cheap_fields])))
+    ra = ra.withColumn("cls", cls)
+    rb = rb.withColumn("cls", cls)
+    ca = ra.select("cls", *[f"f_{f}" for f in cheap_fields]).distinct()
+    cb = rb.select("cls", *[f"f_{f}" for f in cheap_fields]).distinct()
+
+    def chars(classes: DataFrame) -> DataFrame:
+        parts = [
+            classes.select("cls", F.lit(f).alias("field"), F.explode(F.col(f"f_{f}")).alias("ch")) for f in cheap_fields
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    shared = (
+        chars(ca).withColumnRenamed("cls", "cls_a")
+        .join(chars(cb).withColumnRenamed("cls", "cls_b"), ["field", "ch"])
+        .select("cls_a", "cls_b")
+        .distinct()
+    )
+    la = ca.select(F.col("cls").alias("cls_a"), *[F.col(f"f_{f}").alias(f"a_{f}") for f in cheap_fields])
+    lb = cb.select(F.col("cls").alias("cls_b"), *[F.col(f"f_{f}").alias(f"b_{f}") for f in cheap_fields])
+    cheap_sum = None
+    for f in cheap_fields:
+        s = sim.dice(F.col(f"a_{f}"), F.col(f"b_{f}"))
+        cheap_sum = s if cheap_sum is None else cheap_sum + s
+    feasible = shared.join(la, "cls_a").join(lb, "cls_b").where(cheap_sum >= need).select("cls_a", "cls_b")
+    cands = (
+        feasible.join(ra.select(F.col("rk").alias("lk"), F.col("cls").alias("cls_a")), "cls_a")
+        .join(rb.select(F.col("rk").alias("rk2"), F.col("cls").alias("cls_b")), "cls_b")
+        .select("lk", "rk2")
+    )
+    scored = score_pairs(cands, ra, rb, fields, sim.dice)
+    return best_score(scored.where(F.col("score") >= threshold))
+
+
+def edit_baseline(
+    a: DataFrame,
+    b: DataFrame,
+    threshold: float = 0.7,
+    fields: Sequence[str] = BASELINE_FIELDS,
+    year_field: str = "year",
+    pruning_fields: Sequence[str] = ("title", "authors"),
+) -> DataFrame:
+    """All A-B row pairs whose mean word-sequence edit similarity over ``fields`` reaches
+    ``threshold``. Fields are sorted distinct word sequences; a field scores 1 - d/(a + b).
+
+    Exact without a cross join, for a one-word year field: equal years score 1, other years
+    at most 0.5. Pairs with equal years come from an equi-join on the year. For the others,
+    every remaining field would have to make up the difference: with the year at 0.5 and the
+    other non-pruning fields at 1, one pruning field must reach
+    s = (k*t - 0.5 - (k - 1 - p)) / p. Since d >= max(a, b) - |a & b|, a field scoring s
+    shares at least (1 - 2(1 - s)) * max(a, b) words, so a prefix-filtered word join on the
+    pruning fields (overlap bound 1 - 2(1 - s)) finds them all.
+    """
+    k, p = len(fields), len(pruning_fields)
+    s = (k * threshold - 0.5 - (k - 1 - p)) / p
+    overlap = 1 - 2 * (1 - s)
+    ra = field_features(distinct_rows(a), fields, text.sorted_word_set)
+    rb = field_features(distinct_rows(b), fields, text.sorted_word_set)
+    same_year = (
+        ra.where(F.col(year_field).isNotNull()).select(F.col("rk").alias("lk"), year_field)
+        .join(rb.where(F.col(year_field).isNotNull()).select(F.col("rk").alias("rk2"), year_field), year_field)
+        .select("lk", "rk2")
+    )
+    cands = same_year
+    if overlap <= 0:
+        raise ValueError("threshold too low for the word-overlap bound")
+    for f in pruning_fields:
+        cands = cands.unionByName(jaccard_candidates(ra, rb, f"f_{f}", overlap))
+    scored = score_pairs(cands.distinct(), ra, rb, fields, sim.word_edit_similarity, bound=sim.word_edit_upper_bound, threshold=threshold)
+    return best_score(scored.where(F.col("score") >= threshold))
