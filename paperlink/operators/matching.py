@@ -2,8 +2,9 @@
 
 * ``pair_on_keys``       equi-join on block keys (every member pair of equal blocks);
 * ``jaccard_candidates`` exact set-similarity candidate join by prefix filtering;
-* ``all_pairs_baseline`` the exact all-pairs baseline of mean field similarity, run as a
-  lossless candidate join plus verification instead of a cross join wherever a bound exists.
+* ``all_pairs_baseline``, ``exact_baseline``, ``char_dice_baseline``, ``edit_baseline``:
+  exact all-pairs baselines of mean field similarity, each run as a lossless candidate join
+  plus verification; none forms the cross product.
 
 Pairs are many-to-many: no best match is chosen. Every output holds one row per distinct
 (left_id, right_id), with the highest score over the rows of those ids.
@@ -179,19 +180,21 @@ def all_pairs_baseline(
     Exact without a cross join: if the mean reaches t, one of the ``pruning_fields`` reaches
     ``mean_bound`` (0.4 at t = 0.7), so the union of one prefix-filtered candidate join per
     pruning field holds every matching pair; the candidates are then scored in full.
-    Falls back to scoring the cross product only when the bound is 0 or less.
+    A threshold so low that the bound is 0 or less is refused: it would pair almost everything.
     """
     ra = field_features(distinct_rows(a), fields, text.word_set)
     rb = field_features(distinct_rows(b), fields, text.word_set)
     bound = mean_bound(threshold, len(fields), len(pruning_fields))
     if bound <= 0:
-        cands = ra.select(F.col("rk").alias("lk")).crossJoin(rb.select(F.col("rk").alias("rk2")))
-    else:
-        cands = None
-        for f in pruning_fields:
-            c = jaccard_candidates(ra, rb, f"f_{f}", bound)
-            cands = c if cands is None else cands.unionByName(c)
-        cands = cands.distinct()
+        raise ValueError(
+            f"threshold {threshold} gives no similarity bound on {list(pruning_fields)}; "
+            "choose a higher threshold or more pruning fields"
+        )
+    cands = None
+    for f in pruning_fields:
+        c = jaccard_candidates(ra, rb, f"f_{f}", bound)
+        cands = c if cands is None else cands.unionByName(c)
+    cands = cands.distinct()
     scored = score_pairs(cands, ra, rb, fields, sim.jaccard)
     return best_score(scored.where(F.col("score") >= threshold))
 
@@ -229,28 +232,6 @@ def exact_baseline(
     return best_score(scored.where(F.col("score") >= threshold))
 
 
-def cross_baseline(
-    a: DataFrame,
-    b: DataFrame,
-    threshold: float,
-    feature: Callable[[Column], Column],
-    measure: Callable[[Column, Column], Column],
-    fields: Sequence[str] = BASELINE_FIELDS,
-) -> DataFrame:
-    """All-pairs baseline for measures with no usable pruning bound (character Dice, edit).
-
-    Quadratic by nature: every distinct A row meets every distinct B row. Features are
-    computed once per row before the product, and the product is spread over all tasks.
-    """
-    ra = field_features(distinct_rows(a), fields, feature)
-    rb = field_features(distinct_rows(b), fields, feature)
-    lf = ra.select(F.col("paper_id").alias("left_id"), *[F.col(f"f_{f}").alias(f"l_{f}") for f in fields])
-    rf = rb.select(F.col("paper_id").alias("right_id"), *[F.col(f"f_{f}").alias(f"r_{f}") for f in fields])
-    score = sim.field_mean([measure(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields])
-    scored = lf.crossJoin(rf).select("left_id", "right_id", score.alias("score"))
-    return best_score(scored.where(F.col("score") >= threshold))
-
-
 def char_dice_baseline(
     a: DataFrame,
     b: DataFrame,

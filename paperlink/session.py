@@ -12,10 +12,10 @@ OUTPUT_CONF = "paperlink.output.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses ``paperlink.output.dir`` when set, else the cluster's ``spark.checkpoint.dir``.
+    Uses the cluster's ``spark.checkpoint.dir`` when set, else ``paperlink.output.dir``.
     Both must name storage every executor can reach; a job never invents a local path.
     """
-    root = spark.conf.get(OUTPUT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
