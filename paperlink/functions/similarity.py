@@ -95,3 +95,30 @@ def field_mean(scores: list[Column]) -> Column:
     for s in scores[1:]:
         total = total + s
     return rounded(total / len(scores))
+
+
+# SQL text of the set measures, for sessions that query with SQL.
+SQL_FUNCTIONS = {
+    "jaccard_similarity": (
+        "CREATE OR REPLACE TEMPORARY FUNCTION jaccard_similarity(a ARRAY<STRING>, b ARRAY<STRING>) "
+        "RETURNS DOUBLE RETURN CASE WHEN a IS NULL OR b IS NULL "
+        "OR size(array_union(array_distinct(a), array_distinct(b))) = 0 THEN 0.0 "
+        "ELSE size(array_intersect(a, b)) / size(array_union(array_distinct(a), array_distinct(b))) END"
+    ),
+    "dice_similarity": (
+        "CREATE OR REPLACE TEMPORARY FUNCTION dice_similarity(a ARRAY<STRING>, b ARRAY<STRING>) "
+        "RETURNS DOUBLE RETURN CASE WHEN a IS NULL OR b IS NULL "
+        "OR size(array_distinct(a)) + size(array_distinct(b)) = 0 THEN 0.0 "
+        "ELSE 2 * size(array_intersect(a, b)) / (size(array_distinct(a)) + size(array_distinct(b))) END"
+    ),
+}
+
+
+def register_sql_functions(spark) -> list[str]:
+    """Create the set measures as temporary SQL functions (``jaccard_similarity``,
+    ``dice_similarity``) in ``spark``, so SQL queries can score token arrays; returns their
+    names. They are plain SQL expressions, evaluated inside generated code like the columns
+    above."""
+    for statement in SQL_FUNCTIONS.values():
+        spark.sql(statement)
+    return list(SQL_FUNCTIONS)

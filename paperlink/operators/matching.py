@@ -174,28 +174,65 @@ def all_pairs_baseline(
     threshold: float,
     fields: Sequence[str] = BASELINE_FIELDS,
     pruning_fields: Sequence[str] = ("title", "authors"),
+    single_word_field: str | None = "year",
+    second_bound: float = 0.1,
 ) -> DataFrame:
     """Every A-B row pair whose mean word-set Jaccard over ``fields`` reaches ``threshold``.
 
-    Exact without a cross join: if the mean reaches t, one of the ``pruning_fields`` reaches
-    ``mean_bound`` (0.4 at t = 0.7), so the union of one prefix-filtered candidate join per
-    pruning field holds every matching pair; the candidates are then scored in full.
-    A threshold so low that the bound is 0 or less is refused: it would pair almost everything.
+    Exact without a cross join. With k fields the scores must sum to at least k*t, each
+    field giving at most 1. ``single_word_field`` (the year, an integer, so one word) scores
+    exactly 1 or 0, which splits the pairs in two:
+
+    * equal values: the pruning fields must sum to S = k*t - 1 - (k - 1 - p) (0.8 for four
+      fields, two pruning fields, t = 0.7). With two pruning fields, the first reaches
+      S - r or the second exceeds r, for any r; ``second_bound`` = r = 0.1 puts the strict
+      bound on the long title and a loose one on the short author list, which gives far
+      fewer candidates than S/2 on both. Candidates come from prefix-filtered joins inside
+      equal values;
+    * other pairs: every remaining field must reach k*t - (k - 2) (0.8 at t = 0.7), so a
+      prefix-filtered join on the last pruning field (authors: short sets of rare names) at
+      that bound finds them all; when the bound exceeds 1 no such pair exists.
+
+    Without a single-word field, one of the p pruning fields must reach
+    (k*t - (k - p)) / p. A threshold whose bound is 0 or less is refused: it would pair
+    almost everything. Candidates are then scored in full.
     """
     ra = field_features(distinct_rows(a), fields, text.word_set)
     rb = field_features(distinct_rows(b), fields, text.word_set)
-    bound = mean_bound(threshold, len(fields), len(pruning_fields))
-    if bound <= 0:
-        raise ValueError(
-            f"threshold {threshold} gives no similarity bound on {list(pruning_fields)}; "
-            "choose a higher threshold or more pruning fields"
-        )
+    k, p = len(fields), len(pruning_fields)
+    eps = 1e-9
     cands = None
-    for f in pruning_fields:
-        c = jaccard_candidates(ra, rb, f"f_{f}", bound)
+
+    def add(c: DataFrame) -> None:
+        nonlocal cands
         cands = c if cands is None else cands.unionByName(c)
-    cands = cands.distinct()
-    scored = score_pairs(cands, ra, rb, fields, sim.jaccard)
+
+    if single_word_field is None:
+        bound = mean_bound(threshold, k, p)
+        if bound <= 0:
+            raise ValueError(
+                f"threshold {threshold} gives no similarity bound on {list(pruning_fields)}; "
+                "choose a higher threshold or more pruning fields"
+            )
+        for f in pruning_fields:
+            add(jaccard_candidates(ra, rb, f"f_{f}", bound))
+    else:
+        total = k * threshold - 1 - (k - 1 - p)
+        if total <= 0:
+            raise ValueError(f"threshold {threshold} gives no similarity bound on {list(pruning_fields)}")
+        if p == 2 and total > second_bound:
+            second = max(second_bound, total - 1)
+            bounds = [total - second, second]
+        else:
+            bounds = [total / p] * p
+        la = ra.where(F.col(single_word_field).isNotNull())
+        lb = rb.where(F.col(single_word_field).isNotNull())
+        for f, bound in zip(pruning_fields, bounds):
+            add(jaccard_candidates(la, lb, f"f_{f}", bound, extra_keys=[single_word_field]))
+        other = k * threshold - (k - 2)
+        if other <= 1 + eps:
+            add(jaccard_candidates(ra, rb, f"f_{pruning_fields[-1]}", other))
+    scored = score_pairs(cands.distinct(), ra, rb, fields, sim.jaccard)
     return best_score(scored.where(F.col("score") >= threshold))
 
 

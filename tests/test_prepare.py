@@ -115,3 +115,19 @@ def test_upsert_batches_and_replays_agree(spark, tmp_path):
         last = upsert.merge_batch(spark, target, batch, n, ["source", "paper_index"], "first_line_id")
     assert sorted(map(tuple, last.collect())) == sorted(map(tuple, whole.collect()))
     assert sorted(map(tuple, whole.collect())) == [("a", "1", 3, "x2"), ("a", "2", 5, "y2"), ("b", "1", 4, "z")]
+
+
+def test_sql_functions_agree_with_columns(spark):
+    from paperlink.functions import similarity as sim
+
+    sim.register_sql_functions(spark)
+    df = spark.createDataFrame(
+        [(["a", "b"], ["b", "c"]), ([], []), (None, ["a"]), (["x", "x", "y"], ["x"])], "a array<string>, b array<string>"
+    )
+    df.createOrReplaceTempView("token_pairs")
+    got = spark.sql("SELECT jaccard_similarity(a, b) AS j, dice_similarity(a, b) AS d FROM token_pairs").collect()
+    want = df.select(
+        sim.jaccard(F.array_distinct("a"), F.array_distinct("b")).alias("j"),
+        sim.dice(F.array_distinct("a"), F.array_distinct("b")).alias("d"),
+    ).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
