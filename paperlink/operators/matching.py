@@ -80,6 +80,8 @@ def token_order(*token_frames: DataFrame) -> DataFrame:
 
 
 def _prefixes(rows: DataFrame, key: str, tokens: str, order: DataFrame, threshold: float, extra: Sequence[str]) -> DataFrame:
+    """Each row's prefix tokens with their 0-based position ``pos`` in the rarity order and
+    the set size ``n``."""
     exploded = rows.select(key, *extra, F.explode(F.col(tokens)).alias("token"))
     ranked = (
         exploded.join(order, "token")
@@ -89,10 +91,11 @@ def _prefixes(rows: DataFrame, key: str, tokens: str, order: DataFrame, threshol
     return ranked.select(
         key,
         *extra,
-        F.explode(
+        F.size("ordered").alias("n"),
+        F.posexplode(
             F.slice(F.col("ordered"), 1, prefix_length(F.size("ordered"), threshold).cast("int"))
-        ).alias("p"),
-    ).select(key, *extra, F.col("p.token").alias("token"))
+        ).alias("pos", "p"),
+    ).select(key, *extra, "n", "pos", F.col("p.token").alias("token"))
 
 
 def jaccard_candidates(
@@ -103,13 +106,18 @@ def jaccard_candidates(
     left_key: str = "rk",
     right_key: str = "rk",
     extra_keys: Sequence[str] = (),
+    overlap_of_larger: bool = False,
 ) -> DataFrame:
-    """All (left_key, right_key) whose token sets may reach Jaccard >= threshold.
+    """All (left_key, right_key) whose token sets may reach Jaccard >= threshold (or, with
+    ``overlap_of_larger``, share at least threshold * max(|x|, |y|) tokens).
 
     Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007): order tokens by rarity,
-    keep each set's first n - ceil(t n) + 1 tokens; any pair with Jaccard >= t shares a
-    prefix token. Nothing is lost, and common tokens rarely enter a prefix, so the join
-    avoids the hot keys a plain token join would have. ``threshold`` must be > 0.
+    keep each set's first n - ceil(t n) + 1 tokens; any qualifying pair shares a prefix
+    token. Common tokens rarely enter a prefix, so the join avoids the hot keys a plain token
+    join would have. Each joined row then passes the positional filter of PPJoin (Xiao et
+    al. 2008): with the shared token at positions i and j, at most 1 + min(|x| - i, |y| - j)
+    tokens are shared from there on, which must reach the required overlap. The first shared
+    token of a qualifying pair always passes, so nothing is lost. ``threshold`` must be > 0.
     Rows with equal ``extra_keys`` are the only ones compared. Output: ``lk``, ``rk2``.
     """
     if threshold <= 0:
@@ -123,9 +131,23 @@ def jaccard_candidates(
     order = token_order(
         lrows.select(F.explode("t").alias("token")), rrows.select(F.explode("t").alias("token"))
     )
-    lp = _prefixes(lrows, "lk", "t", order, threshold, extra_keys)
-    rp = _prefixes(rrows, "rk2", "t", order, threshold, extra_keys)
-    return lp.join(rp, ["token", *extra_keys]).select("lk", "rk2").distinct()
+    lp = _prefixes(lrows, "lk", "t", order, threshold, extra_keys).select(
+        "lk", *extra_keys, "token", F.col("n").alias("nl"), F.col("pos").alias("il")
+    )
+    rp = _prefixes(rrows, "rk2", "t", order, threshold, extra_keys).select(
+        "rk2", *extra_keys, "token", F.col("n").alias("nr"), F.col("pos").alias("ir")
+    )
+    if overlap_of_larger:
+        need = F.lit(threshold) * F.greatest("nl", "nr")
+    else:
+        need = F.lit(threshold / (1 + threshold)) * (F.col("nl") + F.col("nr"))
+    reach = F.lit(1) + F.least(F.col("nl") - F.col("il") - 1, F.col("nr") - F.col("ir") - 1)
+    return (
+        lp.join(rp, ["token", *extra_keys])
+        .where(reach >= F.ceil(need - F.lit(1e-9)))
+        .select("lk", "rk2")
+        .distinct()
+    )
 
 
 def field_features(df: DataFrame, fields: Sequence[str], feature: Callable[[Column], Column]) -> DataFrame:
@@ -359,6 +381,6 @@ def edit_baseline(
     if overlap <= 0:
         raise ValueError("threshold too low for the word-overlap bound")
     for f in pruning_fields:
-        cands = cands.unionByName(jaccard_candidates(ra, rb, f"f_{f}", overlap))
+        cands = cands.unionByName(jaccard_candidates(ra, rb, f"f_{f}", overlap, overlap_of_larger=True))
     scored = score_pairs(cands.distinct(), ra, rb, fields, sim.word_edit_similarity, bound=sim.word_edit_upper_bound, threshold=threshold)
     return best_score(scored.where(F.col("score") >= threshold))
