@@ -72,12 +72,6 @@ def block_title_initials(df: DataFrame, column: str = "title") -> DataFrame:
     )
 
 
-def initials_key(columns: Sequence[str], df_cols: dict[str, Column] | None = None) -> Column:
-    """Initials of several columns concatenated in order; null when any column is null."""
-    parts = [text.initials(F.col(c)) for c in columns]
-    return text.concat_strict(*parts)
-
-
 def block_initials_ngrams(df: DataFrame, n: int = 2, column: str = "title") -> DataFrame:
     """Title-initials blocks whose signature is the ordered list of the key's n-grams."""
     return block_title_initials(df, column).withColumn(
