@@ -304,8 +304,9 @@ def char_dice_baseline(
     needs the ``cheap_fields`` (few distinct values: years and venues) to sum to at least
     k*t - (k - c). Rows are grouped into classes of equal cheap-field character sets; class
     pairs that can reach that sum must share a character in one of those fields, so they come
-    from an equi-join of the (small) class tables on (field, character). Only rows of
-    feasible class pairs are paired and scored.
+    from an equi-join of the (small) class tables on (field, character). The cheap fields are
+    scored once per class pair; rows of feasible class pairs are paired with their other
+    features already attached, so only those fields are scored per row pair.
     """
     k, c = len(fields), len(cheap_fields)
     need = k * threshold - (k - c) - 1e-9
@@ -338,13 +339,27 @@ def char_dice_baseline(
     for f in cheap_fields:
         s = sim.dice(F.col(f"a_{f}"), F.col(f"b_{f}"))
         cheap_sum = s if cheap_sum is None else cheap_sum + s
-    feasible = shared.join(la, "cls_a").join(lb, "cls_b").where(cheap_sum >= need).select("cls_a", "cls_b")
-    cands = (
-        feasible.join(ra.select(F.col("rk").alias("lk"), F.col("cls").alias("cls_a")), "cls_a")
-        .join(rb.select(F.col("rk").alias("rk2"), F.col("cls").alias("cls_b")), "cls_b")
-        .select("lk", "rk2")
+    cheap_scores = [sim.dice(F.col(f"a_{f}"), F.col(f"b_{f}")).alias(f"s_{f}") for f in cheap_fields]
+    feasible = (
+        shared.join(la, "cls_a").join(lb, "cls_b").where(cheap_sum >= need).select("cls_a", "cls_b", *cheap_scores)
+    )
+    rest = [f for f in fields if f not in cheap_fields]
+    left_rows = ra.select(
+        F.col("cls").alias("cls_a"), F.col("paper_id").alias("left_id"), *[F.col(f"f_{f}").alias(f"l_{f}") for f in rest]
+    )
+    right_rows = rb.select(
+        F.col("cls").alias("cls_b"), F.col("paper_id").alias("right_id"), *[F.col(f"f_{f}").alias(f"r_{f}") for f in rest]
+    )
+    # Per-field scores in field order, the cheap ones taken from the class pair, so the mean
+    # is summed exactly as for any other pair.
+    per_field = [
+        F.col(f"s_{f}") if f in cheap_fields else sim.dice(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields
+    ]
+    scored = (
+        feasible.join(left_rows, "cls_a")
+        .join(right_rows, "cls_b")
+        .select("left_id", "right_id", sim.field_mean(per_field).alias("score"))
     )
-    scored = score_pairs(cands, ra, rb, fields, sim.dice)
     return best_score(scored.where(F.col("score") >= threshold))
 
 
