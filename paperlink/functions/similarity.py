@@ -84,6 +84,33 @@ def word_edit_upper_bound(a: Column, b: Column) -> Column:
     return F.when(a.isNull() | b.isNull() | (s == 0), F.lit(0.0)).otherwise(1.0 - d_min / s)
 
 
+# Characters held as bits of a 64-bit mask; any other character stays in a small array.
+MASK_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789,.-'"
+
+
+def char_set_bits(chars: Column) -> tuple[Column, Column, Column]:
+    """(mask, others, size) of a character set: the characters of ``MASK_ALPHABET`` as bits,
+    the rest as an array, and the set size. Computed once per record, so pair scoring needs
+    only a popcount and, rarely, a small array intersection."""
+    alphabet = F.array(*[F.lit(ch) for ch in MASK_ALPHABET])
+    in_mask = F.filter(chars, lambda ch: F.array_position(alphabet, ch) > 0)
+    mask = F.aggregate(
+        in_mask,
+        F.lit(0).cast("long"),
+        lambda acc, ch: acc.bitwiseOR(F.pow(F.lit(2.0), F.array_position(alphabet, ch) - 1).cast("long")),
+    )
+    others = F.filter(chars, lambda ch: F.array_position(alphabet, ch) == 0)
+    return mask, others, F.size(chars)
+
+
+def dice_of_bits(ma: Column, oa: Column, na: Column, mb: Column, ob: Column, nb: Column) -> Column:
+    """Dice of two character sets given as ``char_set_bits``; equal to ``dice`` of the sets
+    (the alphabet and the remaining characters are disjoint, so the intersections add up)."""
+    s = na + nb
+    i = F.bit_count(ma.bitwiseAND(mb)) + F.size(F.array_intersect(oa, ob))
+    return F.when(na.isNull() | nb.isNull() | (s == 0), F.lit(0.0)).otherwise(2 * i / s)
+
+
 def rounded(score: Column, places: int = 9) -> Column:
     """Round a score before a threshold test, so (0.7 + 0.7 + 0.7) / 3 passes 0.7."""
     return F.round(score, places)

@@ -344,17 +344,25 @@ def char_dice_baseline(
         shared.join(la, "cls_a").join(lb, "cls_b").where(cheap_sum >= need).select("cls_a", "cls_b", *cheap_scores)
     )
     rest = [f for f in fields if f not in cheap_fields]
-    left_rows = ra.select(
-        F.col("cls").alias("cls_a"), F.col("paper_id").alias("left_id"), *[F.col(f"f_{f}").alias(f"l_{f}") for f in rest]
-    )
-    right_rows = rb.select(
-        F.col("cls").alias("cls_b"), F.col("paper_id").alias("right_id"), *[F.col(f"f_{f}").alias(f"r_{f}") for f in rest]
-    )
+
+    def bits(df: DataFrame, side: str) -> list[Column]:
+        out = []
+        for f in rest:
+            mask, others, size = sim.char_set_bits(F.col(f"f_{f}"))
+            out += [mask.alias(f"{side}m_{f}"), others.alias(f"{side}o_{f}"), size.alias(f"{side}n_{f}")]
+        return out
+
+    left_rows = ra.select(F.col("cls").alias("cls_a"), F.col("paper_id").alias("left_id"), *bits(ra, "l"))
+    right_rows = rb.select(F.col("cls").alias("cls_b"), F.col("paper_id").alias("right_id"), *bits(rb, "r"))
+
+    def rest_score(f: str) -> Column:
+        return sim.dice_of_bits(
+            F.col(f"lm_{f}"), F.col(f"lo_{f}"), F.col(f"ln_{f}"), F.col(f"rm_{f}"), F.col(f"ro_{f}"), F.col(f"rn_{f}")
+        )
+
     # Per-field scores in field order, the cheap ones taken from the class pair, so the mean
     # is summed exactly as for any other pair.
-    per_field = [
-        F.col(f"s_{f}") if f in cheap_fields else sim.dice(F.col(f"l_{f}"), F.col(f"r_{f}")) for f in fields
-    ]
+    per_field = [F.col(f"s_{f}") if f in cheap_fields else rest_score(f) for f in fields]
     scored = (
         feasible.join(left_rows, "cls_a")
         .join(right_rows, "cls_b")

@@ -18,3 +18,22 @@ def test_too_low_threshold_is_refused(spark, odd):
     a, b = read_catalogs(spark, odd)
     with pytest.raises(ValueError):
         matching.all_pairs_baseline(a, b, 0.4, single_word_field=None)
+
+
+def test_bit_mask_dice_equals_set_dice(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from paperlink.functions import similarity as sim
+
+    rng = random.Random(2)
+    # Made-up character sets: alphabet letters mixed with characters outside the mask.
+    pool = list("abcxyz019,.-'") + ["é", "ß", "ø", "中", "!", "?"]
+    rows = [(sorted(set(rng.sample(pool, rng.randint(0, 8)))), sorted(set(rng.sample(pool, rng.randint(0, 8))))) for _ in range(300)]
+    rows += [(None, ["a"]), ([], [])]
+    df = spark.createDataFrame(rows, "a array<string>, b array<string>")
+    ma, oa, na = sim.char_set_bits(F.col("a"))
+    mb, ob, nb = sim.char_set_bits(F.col("b"))
+    got = df.select(sim.dice_of_bits(ma, oa, na, mb, ob, nb).alias("x"), sim.dice(F.col("a"), F.col("b")).alias("y")).collect()
+    assert all(r["x"] == r["y"] for r in got)
