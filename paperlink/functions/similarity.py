@@ -85,7 +85,7 @@ def word_edit_upper_bound(a: Column, b: Column) -> Column:
 
 
 # Characters held as bits of a 64-bit mask; any other character stays in a small array.
-MASK_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789,.-'"
+MASK_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789,.-' "
 
 
 def char_set_bits(chars: Column) -> tuple[Column, Column, Column]:
@@ -111,6 +111,13 @@ def dice_of_bits(ma: Column, oa: Column, na: Column, mb: Column, ob: Column, nb:
     return F.when(na.isNull() | nb.isNull() | (s == 0), F.lit(0.0)).otherwise(2 * i / s)
 
 
+def jaccard_of_bits(ma: Column, oa: Column, na: Column, mb: Column, ob: Column, nb: Column) -> Column:
+    """Jaccard of two character sets given as ``char_set_bits``; equal to ``jaccard``."""
+    i = F.bit_count(ma.bitwiseAND(mb)) + F.size(F.array_intersect(oa, ob))
+    u = na + nb - i
+    return F.when(na.isNull() | nb.isNull() | (u == 0), F.lit(0.0)).otherwise(i / u)
+
+
 def rounded(score: Column, places: int = 9) -> Column:
     """Round a score before a threshold test, so (0.7 + 0.7 + 0.7) / 3 passes 0.7."""
     return F.round(score, places)

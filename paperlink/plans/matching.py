@@ -102,15 +102,22 @@ def match_within_year_venue_blocks(spark: SparkSession, tables_dir: str) -> Data
     rb = matching.field_features(
         matching.distinct_rows(blocking.block_year_venue(b), cols), ["authors", "title"], text.char_set
     )
-    la = ra.select(
-        F.col("paper_id").alias("left_id"), "year_label", "keyword",
-        F.col("f_authors").alias("la"), F.col("f_title").alias("lt"),
-    )
-    lb = rb.select(
-        F.col("paper_id").alias("right_id"), "year_label", "keyword",
-        F.col("f_authors").alias("ra"), F.col("f_title").alias("rt"),
-    )
-    score = sim.field_mean([sim.jaccard(F.col("la"), F.col("ra")), sim.jaccard(F.col("lt"), F.col("rt"))])
+    def bits(df: DataFrame, idc: str, side: str) -> DataFrame:
+        cols = []
+        for f in ("authors", "title"):
+            mask, others, size = sim.char_set_bits(F.col(f"f_{f}"))
+            cols += [mask.alias(f"{side}m_{f}"), others.alias(f"{side}o_{f}"), size.alias(f"{side}n_{f}")]
+        return df.select(F.col("paper_id").alias(idc), "year_label", "keyword", *cols)
+
+    la, lb = bits(ra, "left_id", "l"), bits(rb, "right_id", "r")
+
+    def field(f: str):
+        return sim.jaccard_of_bits(
+            F.col(f"lm_{f}"), F.col(f"lo_{f}"), F.col(f"ln_{f}"), F.col(f"rm_{f}"), F.col(f"ro_{f}"), F.col(f"rn_{f}")
+        )
+
+    # Character sets are scored as 64-bit masks (a popcount per pair), computed once per record.
+    score = sim.field_mean([field("authors"), field("title")])
     pairs = la.join(lb, ["year_label", "keyword"]).select("left_id", "right_id", score.alias("score"))
     return matching.best_score(pairs.where(F.col("score") >= 0.7))
 
