@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlink.llm import contamination, near_duplicates, packing, repeated_spans
+from paperlink.llm import contamination, near_duplicates, packing, quality_rules, repeated_spans
 from paperlink.llm.subwords import vocabulary_file
 
 
@@ -47,3 +47,13 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's text and whether it is kept: neither too short, nor too repetitive,
+    nor rejected by a certified rule."""
+    judged = quality_rules.judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept")
+    )
