@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlink.llm import contamination, near_duplicates, packing, quality_rules, repeated_spans
+from paperlink.llm import contamination, near_duplicates, packing, quality_rules, repeated_spans, toxicity
 from paperlink.llm.subwords import vocabulary_file
 
 
@@ -57,3 +57,16 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept")
     )
+
+
+def _held_out(folds: int, fold: int):
+    """Whether a document belongs to the fold that models must not learn from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from the labels of two thirds of them."""
+    labels = _table(spark, tables_dir, "labels").where(~_held_out(3, 1))
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", F.coalesce(_held_out(3, 1), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
