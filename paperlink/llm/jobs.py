@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlink.llm import contamination, near_duplicates, packing, quality_rules, repeated_spans, toxicity
+from paperlink.llm import contamination, near_duplicates, packing, page_text, quality_rules, repeated_spans, toxicity, web_archive
 from paperlink.llm.subwords import vocabulary_file
 
 
@@ -70,3 +70,15 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
     predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
     return scored.select("doc_id", F.coalesce(_held_out(3, 1), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archive_and_read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives hold of each page, read back through the capture index."""
+    read = web_archive.archive_pages(_table(spark, tables_dir, "pages"))
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    text = page_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
