@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlink.llm import contamination, near_duplicates, packing, page_text, quality_rules, repeated_spans, toxicity, web_archive
+from paperlink.llm import contamination, language_model, near_duplicates, packing, page_text, quality_rules, repeated_spans, toxicity, web_archive
 from paperlink.llm.subwords import vocabulary_file
 
 
@@ -82,3 +82,10 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page and its length."""
     text = page_text.extract_main_text(_table(spark, tables_dir, "pages"))
     return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model trained on six sevenths of them."""
+    scored = language_model.score_documents(_table(spark, tables_dir, "documents"), ~_held_out(7, 2), vocabulary_file())
+    held_out = F.coalesce(_held_out(7, 2), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

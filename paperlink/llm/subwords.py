@@ -53,6 +53,10 @@ class Subwords:
             self._known[part] = ids
         return ids
 
+    def word_ids(self, word: str) -> list[int]:
+        """The ids of one word after a space."""
+        return self._encode(" " + word)
+
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if self._special.search(text) or _LONG_SPACE.search(text):
