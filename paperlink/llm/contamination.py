@@ -9,7 +9,7 @@ set of queries, is taken in blocks of bounded size, each searched in all documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlink.llm.words import LOWER, text_slices
+from paperlink.llm.words import LOWER, Carried, text_slices
 
 WINDOW_WORDS = 13
 #: Benchmark words that one block may hold; this bounds what is sent to the executors at once.
@@ -99,7 +99,7 @@ class Items:
         return doc, item[first], at[first] - starts[doc], at[last] - at[first] + self.size[item[first]]
 
 
-def _search(items: list[tuple[str | None, list[bytes]]], window: int):
+def _search(items: list[tuple[str | None, list[bytes]]], window: int, carried: Carried):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Items(items, window)
         for batch in batches:
@@ -118,8 +118,8 @@ def _search(items: list[tuple[str | None, list[bytes]]], window: int):
                     n_hit.append(int(hit.sum()))
                 rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), rows.column("text"), pa.array(matches, _MATCHES), pa.array(map(len, documents), pa.int64()), pa.array(n_hit, pa.int64())],
-                    ["id", "text", "matches", "n_words", "n_hit"],
+                    [rows.column("id"), rows.column("text"), pa.array(matches, _MATCHES), pa.array(map(len, documents), pa.int64()), pa.array(n_hit, pa.int64()), *carried.arrays(rows)],
+                    ["id", "text", "matches", "n_words", "n_hit", *carried.own],
                 )
 
     return run
@@ -139,9 +139,15 @@ def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> It
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep: Sequence[str] = (),
+    window: int = WINDOW_WORDS,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """(id, text, matches, n_words, n_hit) for each row of ``docs``.
+    """(id, text, matches, n_words, n_hit) and the columns in ``keep`` for each row of ``docs``.
 
     ``benchmark`` has item_id and text. A match is a passage of ``window`` words or more that a
     document shares with an item (or a whole item of fewer words): the item's id as a string, the
@@ -149,14 +155,13 @@ def benchmark_matches(
     inside any match. Null and empty texts have no words and match nothing. Repeated rows are judged
     each on its own, several items may share an id, and other columns are ignored.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
-    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.array().cast(_MATCHES_SQL).alias("matches"))
+    carried = Carried(docs, keep)
+    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.array().cast(_MATCHES_SQL).alias("matches"), *carried.columns())
+    schema = f"id {found.schema['id'].dataType.simpleString()}, text string, matches {_MATCHES_SQL}, n_words long, n_hit long{carried.schema}"
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     for block in benchmark_blocks(items, block_words):
-        found = found.select("id", "text", "matches").mapInArrow(
-            _search(block, window), f"id {id_type}, text string, matches {_MATCHES_SQL}, n_words long, n_hit long"
-        )
-    return found.withColumnRenamed("id", id_column).withColumnRenamed("text", text_column)
+        found = found.drop("n_words", "n_hit").mapInArrow(_search(block, window, carried), schema)
+    return found.select(F.col("id").alias(id_column), F.col("text").alias(text_column), "matches", "n_words", "n_hit", *carried.back())
 
 
 def is_contaminated(min_percent: int = 5):

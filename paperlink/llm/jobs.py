@@ -20,7 +20,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def trim_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document loses with the passages that occur elsewhere, and a digest of the rest."""
     kept = repeated_spans.remove_repeated_spans(_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,18 +18,20 @@ splits a path that a large share of the documents contain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlink.llm.words import SpanHashes, WordHashes, mix, text_slices
+from paperlink.llm.words import Carried, SpanHashes, WordHashes, mix, text_slices
 from paperlink.llm.workspace import Workspace
 
 WINDOW_WORDS = 35
 JUNCTION_WORDS = 15
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _paths(hashes: np.ndarray, lengths: np.ndarray, window: int, junction: int):
@@ -164,51 +166,61 @@ def covered_words(n_words: int, begins: np.ndarray, masks: np.ndarray, window: i
     return np.cumsum(edge[:-1]) > 0
 
 
-def _remove(window: int):
+def cut_words(text: bytes, gone: np.ndarray) -> bytes:
+    """The text without the marked words; what remains keeps its white space."""
+    starts = np.fromiter((m.start() for m in _WORD.finditer(text)), np.int64, len(gone))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
+    places = np.append(starts, len(text))[edges].tolist()
+    return b"".join(text[a:b] for a, b in zip(places[::2], places[1::2])).rstrip()
+
+
+def _remove(window: int, carried: Carried):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = batch.column("spans")
             for first, texts in text_slices(batch):
                 kept, total, removed = [], [], []
                 for i, text in enumerate(texts, first):
-                    words = text.split()
-                    total.append(len(words))
+                    total.append(len(text.split()))
+                    removed.append(0)
                     if spans[i].is_valid:
                         own = spans[i].values
-                        gone = covered_words(len(words), own.field("begin").to_numpy(), own.field("mask").to_numpy(), window)
-                        words = [w for w, g in zip(words, gone.tolist()) if not g]
-                    removed.append(total[-1] - len(words))
-                    kept.append(b" ".join(words))
-                rows = batch.slice(first, len(texts)).drop_columns(["text", "spans"])
+                        gone = covered_words(total[-1], own.field("begin").to_numpy(), own.field("mask").to_numpy(), window)
+                        removed[-1] = int(gone.sum())
+                        text = cut_words(text, gone)
+                    kept.append(text)
+                rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
-                    [*rows.schema.names, "kept_text", "n_words", "n_removed"],
+                    [rows.column("id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), *carried.arrays(rows)],
+                    ["id", "kept_text", "n_words", "n_removed", *carried.own],
                 )
 
     return run
 
 
 def remove_repeated_spans(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS, junction: int = JUNCTION_WORDS
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    keep: Sequence[str] = (),
+    window: int = WINDOW_WORDS,
+    junction: int = JUNCTION_WORDS,
 ) -> DataFrame:
     """Remove every word of a ``window``-word sequence that also starts anywhere else.
 
     Words are runs of characters other than ASCII white space. Returns one row for each row of
-    ``docs``: its id, kept_text (the remaining words joined by single spaces), n_words and
-    n_removed. A null or empty text has no words and gives an empty kept_text; a text shorter
+    ``docs``: its id, kept_text (the remaining words, with the white space between them), n_words,
+    n_removed and the columns in ``keep``. A null or empty text has no words and gives an empty kept_text; a text shorter
     than a window stays whole; repeated rows are copies of each other and lose all their windows;
     null ids are allowed; other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "repeated-spans")
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    carried = Carried(docs, keep)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *carried.columns())
     rows = rows.withColumn("row_key", F.xxhash64("id", "text"))
     spans = work.save(repeated_spans(rows.select("row_key", "text"), work, window, junction), "spans")
     for name in ("paths", "different", "branching", "at_branches", "windows", "twice", "decided"):
         work.drop(name)
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (
-        rows.join(spans, "row_key", "left")
-        .select("id", "text", "spans")
-        .mapInArrow(_remove(window), f"id {id_type}, kept_text string, n_words long, n_removed long")
-        .withColumnRenamed("id", id_column)
-    )
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, kept_text string, n_words long, n_removed long{carried.schema}"
+    cut = rows.join(spans, "row_key", "left").drop("row_key").mapInArrow(_remove(window, carried), schema)
+    return cut.select(F.col("id").alias(id_column), "kept_text", "n_words", "n_removed", *carried.back())

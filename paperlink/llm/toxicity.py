@@ -16,7 +16,7 @@ The model is fitted on at most ``MAX_LABELLED`` labelled documents; all document
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlink.llm.words import text_slices
+from paperlink.llm.words import Carried, text_slices
 from paperlink.llm.workspace import Workspace
 
 #: Labelled documents the model is fitted on, half of them toxic if there are enough.
@@ -171,7 +171,7 @@ def _parts(word: str) -> list[str]:
     return [word[i : i + _LONGEST] for i in range(0, max(1, len(word) - _LONGEST // 2), _LONGEST // 2)]
 
 
-def _score(model: ToxicWords | None, limit: int = 400_000):
+def _score(model: ToxicWords | None, carried: Carried, limit: int = 400_000):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
@@ -190,7 +190,7 @@ def _score(model: ToxicWords | None, limit: int = 400_000):
                 scores += [max(map(known.__getitem__, d), default=-2.0) if model else -2.0 for d in documents]
             # A margin of 0.3 gives 0.7: three times as far from the clean side as from the toxic one.
             worst = 1 / (1 + np.exp(-np.clip(np.log(7 / 3) / 0.3 * np.array(scores), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(worst, pa.float64())], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(worst, pa.float64()), *carried.arrays(batch)], ["id", "score", *carried.own])
 
     return run
 
@@ -240,15 +240,19 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_lab
     return model
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """(id, score) for each row of ``docs``: near 1 where a document insults, near 0 elsewhere.
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: Sequence[str] = (), max_labelled: int = MAX_LABELLED
+) -> DataFrame:
+    """(id, score) and the columns in ``keep`` for each row of ``docs``: the score is near 1 where a
+    document insults, near 0 elsewhere.
 
     ``labels`` has the id and toxic (0 or 1) of the rows to learn from. Null and empty texts get the
     lowest score, and so does every row when the labels lack one of the kinds. Repeated rows are
     scored each, ids may be null, and other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "toxicity")
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    model = fit_toxic_words(rows, labels.select(F.col(id_column).alias("id"), "toxic").where("id is not null"), work, max_labelled)
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_score(model), f"id {id_type}, score double").withColumnRenamed("id", id_column)
+    carried = Carried(docs, keep)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *carried.columns())
+    model = fit_toxic_words(rows.select("id", "text"), labels.select(F.col(id_column).alias("id"), "toxic").where("id is not null"), work, max_labelled)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, score double{carried.schema}"
+    return rows.mapInArrow(_score(model, carried), schema).select(F.col("id").alias(id_column), "score", *carried.back())

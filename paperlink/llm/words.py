@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 #: Lower-cases A-Z and leaves every other byte as it is.
@@ -34,6 +36,25 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4
         yield first, texts
 
 
+class Carried:
+    """Columns that pass through a task unread, under names that clash with none of its own."""
+
+    def __init__(self, docs: DataFrame, names: Sequence[str]):
+        self.names = names
+        self.own = [f"carried_{i}" for i in range(len(names))]
+        self.schema = "".join(f", {own} {docs.schema[n].dataType.simpleString()}" for n, own in zip(names, self.own))
+
+    def columns(self) -> list[Column]:
+        return [F.col(n).alias(own) for n, own in zip(self.names, self.own)]
+
+    def arrays(self, batch: pa.RecordBatch) -> list[pa.Array]:
+        return [batch.column(c) for c in self.own]
+
+    def back(self) -> list[Column]:
+        """The columns under their first names."""
+        return [F.col(own).alias(n) for n, own in zip(self.names, self.own)]
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered for the first ``limit`` different words of a task."""
 
