@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,25 +72,30 @@ def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
             yield np.where(c > 0, (a * _LETTERS + b) * _LETTERS + c, 0), _GAP_DISCOUNT ** (last - 2)
 
 
+@lru_cache(maxsize=2)
+def _landmark_table(landmarks: tuple[str, ...]) -> np.ndarray:
+    """[subsequence, landmark] weights, built in each process: it is large and its words are few."""
+    table = np.zeros((_LETTERS**3, len(landmarks)), np.float32)
+    size = np.zeros(len(landmarks), np.float32)
+    for ids, weight in _subsequences(_codes(list(landmarks))):
+        np.add.at(table, (ids, np.arange(len(landmarks))[:, None]), weight)
+        size += (ids > 0).sum(axis=1) * weight**2
+    table[0] = 0
+    return table / np.sqrt(np.maximum(size, 1e-6))
+
+
 @dataclass
 class WordKernel:
     """The normalised kernel between any words and the landmarks."""
 
-    table: np.ndarray
+    landmarks: tuple[str, ...]
 
-    @classmethod
-    def of(cls, landmarks: list[str]) -> WordKernel:
-        table = np.zeros((_LETTERS**3, len(landmarks)), np.float32)
-        codes = _codes(landmarks)
-        size = np.zeros(len(landmarks), np.float32)
-        for ids, weight in _subsequences(codes):
-            np.add.at(table, (ids, np.arange(len(landmarks))[:, None]), weight)
-            size += (ids > 0).sum(axis=1) * weight**2
-        table[0] = 0
-        return cls(table / np.sqrt(np.maximum(size, 1e-6)))
+    @property
+    def table(self) -> np.ndarray:
+        return _landmark_table(self.landmarks)
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), self.table.shape[1]), np.float32)
+        table, out = self.table, np.zeros((len(words), len(self.landmarks)), np.float32)
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
         for at in range(0, len(order), 1024):
             own = order[at : at + 1024]
@@ -97,7 +103,7 @@ class WordKernel:
             for ids, weight in _subsequences(codes):
                 for column in ids.T:
                     if column.any():
-                        total += self.table[column] * np.float32(weight)
+                        total += table[column] * np.float32(weight)
                 size += (ids > 0).sum(axis=1) * weight**2
             out[own] = total / np.sqrt(np.maximum(size, 1e-6))[:, None]
         return np.minimum(out, 1) ** _SHARPNESS
@@ -130,7 +136,7 @@ class ToxicWords:
         half, quarter = LANDMARKS // 2, LANDMARKS // 4
         rest = clean[quarter:]
         landmarks = toxic[:: max(1, len(toxic) // half)][:half] + clean[:quarter] + rest[:: max(1, len(rest) // quarter)][:quarter]
-        kernel = WordKernel.of(landmarks)
+        kernel = WordKernel(tuple(landmarks))
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64) + 1e-3 * np.eye(len(landmarks)))
         root = vectors @ np.diag(np.maximum(values, 1e-3) ** -0.5) @ vectors.T  # Nyström features: kernel @ root
         y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
