@@ -116,11 +116,11 @@ def certified_cutoffs(good: DataFrame, stratum: str, max_false: float = 0.05, er
     counts = good.select(stratum, F.inline(F.array(*passed))).groupBy(stratum, "rule").agg(
         F.count("*").alias("n"), *[F.sum((F.col("above") > i).cast("long")).alias(f"k{i}") for i in range(max(map(len, CUTOFFS.values())))]
     )
-    strata = good.agg(F.count_distinct(F.struct(stratum)).alias("strata"))
+    strata = max(1, good.agg(F.count_distinct(stratum)).first()[0])
     grid = F.create_map(*[x for rule, cuts in CUTOFFS.items() for x in (F.lit(rule), F.array(*map(F.lit, cuts)))])
     rejected = F.array(*[F.col(c) for c in counts.columns if c.startswith("k")])
-    tests = counts.select(stratum, "rule", "n", F.posexplode(rejected).alias("i", "k")).join(F.broadcast(strata))
-    proven = binomial_tail(F.col("n"), F.col("k"), each) <= error / (F.col("strata") * len(CUTOFFS))
+    tests = counts.select(stratum, "rule", "n", F.posexplode(rejected).alias("i", "k"))
+    proven = binomial_tail(F.col("n"), F.col("k"), each) <= error / (strata * len(CUTOFFS))
     from_lenient = Window.partitionBy(stratum, "rule").orderBy(F.desc("i"))
     return (
         tests.withColumn("cutoff", F.get(grid[F.col("rule")], F.col("i")))
