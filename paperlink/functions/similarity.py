@@ -46,9 +46,9 @@ def edit_similarity(a: Column, b: Column) -> Column:
 def token_sequence_codes(a: Column, b: Column) -> tuple[Column, Column]:
     """Encode two word sequences as strings, one character per distinct word of the pair.
 
-    Each word becomes the character at code point 0x4E00 + its position in the pair's union,
-    so the built-in character Levenshtein distance equals the word-level edit distance.
-    Safe up to about 20,000 distinct words per pair.
+    Each word becomes the character at code point 0x10000 + its position in the pair's union,
+    so the built-in character Levenshtein distance equals the word-level edit distance. A pair
+    may have over a million distinct words.
     """
     u = F.array_union(a, b)
 
@@ -57,8 +57,8 @@ def token_sequence_codes(a: Column, b: Column) -> tuple[Column, Column]:
             F.transform(
                 arr,
                 lambda w: F.decode(
-                    F.unhex(F.lpad(F.hex(F.lit(0x4E00) + F.array_position(u, w)), 4, "0")),
-                    "UTF-16BE",
+                    F.unhex(F.lpad(F.hex(F.lit(0xFFFF) + F.array_position(u, w)), 8, "0")),
+                    "UTF-32",
                 ),
             ),
             "",

@@ -40,9 +40,10 @@ def sorted_word_set(c: ColumnOrName) -> Column:
 def initials(c: ColumnOrName) -> Column:
     """First character of every word, concatenated with no separator, case kept.
 
-    ``'fast hash join'`` gives ``'fhj'``; a value with no words gives ``''``.
+    ``'fast hash join'`` gives ``'fhj'``, with or without spaces around it; a value with no words
+    gives ``''``.
     """
-    return F.regexp_replace(_c(c), rf"(?U)[{_WS}]*([^{_WS}])[^{_WS}]*", "$1")
+    return F.regexp_replace(strip_edges(c), rf"(?U)[{_WS}]*([^{_WS}])[^{_WS}]*", "$1")
 
 
 def chars(c: ColumnOrName) -> Column:

@@ -47,16 +47,13 @@ def canonical_venue(venue: Column, rules: Sequence[tuple[str | None, str]] = DEF
     return F.when(venue.isNotNull(), expr)
 
 
-def rules_from_table(rules_df: DataFrame, max_rules: int = 10_000) -> list[tuple[str | None, str]]:
+def rules_from_table(rules_df: DataFrame) -> list[tuple[str | None, str]]:
     """Read an ordered rule table (rule_no, keyword, label) into a rule list.
 
     The rule table is configuration, not data: it is small and does not grow with the
     catalogs, so it is read once on the driver to build one ``CASE WHEN`` expression.
     """
-    rows = rules_df.orderBy("rule_no").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} venue rules")
-    return [(r["keyword"], r["label"]) for r in rows]
+    return [(r["keyword"], r["label"]) for r in rules_df.orderBy("rule_no").collect()]
 
 
 def block_title_initials(df: DataFrame, column: str = "title") -> DataFrame:

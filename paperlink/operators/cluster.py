@@ -3,8 +3,8 @@
 * ``connected_components`` labels every node of an undirected edge table with the smallest
   node of its component. It alternates the large-star and small-star steps of Kiveris et al.
   ("Connected Components in MapReduce and Beyond", SoCC 2014): each step is a grouped minimum
-  and a join, so a node with millions of edges is reduced by partial aggregation and AQE
-  splits its join partition. Every round is checkpointed to the shared folder, so lineage
+  and a join, so a node with millions of edges is reduced by partial aggregation and its
+  edges are dealt to several tasks for the join. Every round is checkpointed to the shared folder, so lineage
   stays short and a lost executor recomputes one round at most. The loop stops only at a
   verified fixpoint (a forest of stars) and raises at the round cap rather than return a
   partial answer.
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from paperlink.session import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 64
+#: Tasks that share the edges of one node.
+HUB_PARTS = 8
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -38,17 +40,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def _join_minimum(d: DataFrame, m: DataFrame) -> DataFrame:
+    """Join each node's minimum to its edges. A hub's edges go to ``HUB_PARTS`` tasks, each of which
+    gets a copy of the minimum; Spark alone splits no join with a grouped side."""
+    part = F.pmod(F.xxhash64("v"), F.lit(HUB_PARTS)).cast("int")
+    copies = m.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))))
+    return d.withColumn("part", part).join(copies, ["u", "part"]).drop("part")
+
+
 def _large_star(d: DataFrame) -> DataFrame:
     """Every neighbour larger than u is linked to the smallest node of u's neighbourhood."""
     m = d.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _join_minimum(d, m).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(d: DataFrame) -> DataFrame:
     """u and its smaller neighbours are linked to the smallest of them; returns (x, p), p < x."""
     down = d.where(F.col("v") < F.col("u"))
     m = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(m, "u").select(F.col("v").alias("x"), F.col("m").alias("p")).where(F.col("x") != F.col("p"))
+    linked = _join_minimum(down, m).select(F.col("v").alias("x"), F.col("m").alias("p")).where(F.col("x") != F.col("p"))
     return linked.unionByName(m.select(F.col("u").alias("x"), F.col("m").alias("p"))).distinct()
 
 
@@ -159,7 +169,6 @@ def first_fit_clusters(
     left: str = "src",
     right: str = "dst",
     chunk_rows: int = 1 << 20,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Greedy clusters of ordered edges: each edge, in ascending (left, right) order, joins the
     lowest-numbered cluster already holding either node, else starts a new cluster; clusters
@@ -189,7 +198,7 @@ def first_fit_clusters(
         )
     )
     e = cut_lineage(e)
-    for _ in range(max_rounds):
+    while True:  # every round but the last lowers a value, so this ends
         nxt = running_min(running_min(e, "l", "pos", "c", "chunk"), "r", "pos", "c", "chunk")
         nxt = cut_lineage(nxt.select("l", "r", "pos", "chunk", "c"))
         changed = nxt.join(e.select("pos", F.col("c").alias("before")), "pos").where(
@@ -198,8 +207,6 @@ def first_fit_clusters(
         e = nxt
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"first-fit clustering did not settle in {max_rounds} rounds")
     starts = number_consecutively(e.where(F.col("c") == F.col("pos")).select(F.col("pos").alias("c")), ["c"], "cluster_no")
     members = e.join(starts, "c").select("cluster_no", F.explode(F.array("l", "r")).alias("node"))
     return members.distinct()

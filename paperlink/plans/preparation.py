@@ -107,10 +107,9 @@ def prepare_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = persist_table(spark, records(spark, tables_dir), "dump_records")
     catalog = prepare.prepare_records(recs)
     out = new_output_dir(spark, "catalogs")
-    catalog.select("title", "authors", "year", "venue", "paper_id", "first_line_id", "source").write.partitionBy(
-        "source"
-    ).parquet(out)
-    return spark.read.parquet(out).select(
+    catalog = catalog.select("title", "authors", "year", "venue", "paper_id", "first_line_id", "source")
+    catalog.write.partitionBy("source").parquet(out)
+    return spark.read.schema(catalog.schema).parquet(out).select(
         "source", "first_line_id", "paper_id", "title", "authors", "year", "venue"
     )
 

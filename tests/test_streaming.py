@@ -5,6 +5,7 @@ import time
 
 from paperlink.sources import dumps
 from paperlink.sources.tables import read_catalog, read_lines
+from paperlink.plans import streams
 from paperlink.plans.matching import title_initials_pairs
 from paperlink.streaming import ingest, match
 
@@ -65,3 +66,12 @@ def test_match_stream_with_restart_equals_batch(spark, odd, tmp_path):
     want = title_initials_pairs(a, b)
     assert got.count() == got.select("left_id", "right_id").distinct().count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streams_read_tables_that_are_folders(spark, odd, tmp_path):
+    for name in ("papers_a", "papers_b", "tagged_lines"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = title_initials_pairs(read_catalog(spark, odd, "papers_a"), read_catalog(spark, odd, "papers_b"))
+    got = streams.stream_match_title_initials(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert streams.stream_match_title_initials(spark, odd).count() == want.count()
