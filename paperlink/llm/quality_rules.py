@@ -105,11 +105,15 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k < n * p, F.aggregate(F.sequence(F.lit(0).cast("long"), k), start, add, lambda acc: acc.total)).otherwise(1.0)
 
 
+def _number_below(cutoffs: tuple[float, ...], signal: Column) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda c: c < signal))
+
+
 def certified_cutoffs(good: DataFrame, stratum: str, max_false: float = 0.05, error: float = 0.05) -> DataFrame:
     """(stratum, cutoffs map rule -> cutoff) from the ``text_counts`` of documents labelled good."""
     each = max_false / len(CUTOFFS)
     passed = [
-        F.struct(F.lit(rule).alias("rule"), F.size(F.filter(F.array(*map(F.lit, CUTOFFS[rule])), lambda c, s=signal: c < s)).alias("above"))
+        F.struct(F.lit(rule).alias("rule"), _number_below(CUTOFFS[rule], signal).alias("above"))
         for rule, signal in signals().items()
     ]
     # A document above the first ``above`` cutoffs is rejected by each of those.

@@ -6,7 +6,7 @@ inside a word is skipped, and letters spelled out one by one are also read toget
 
 A label holds for a whole document, so its sentences are judged by their worst word: in each toxic
 document, the word that comes with the most toxic documents and with no clean ones is a positive
-example; words of clean documents are the negative ones. The kernel is approximated with Nyström landmarks, words of both kinds, which leaves
+example, and so are disguised forms of it; words of clean documents are the negative ones. The kernel is approximated with Nyström landmarks, words of both kinds, which leaves
 a small linear SVM. After a first fit, the clean words it gets most wrong join the examples and it is
 fitted again. A document's score is that of its worst word.
 
@@ -109,6 +109,12 @@ class WordKernel:
         return np.minimum(out, 1) ** _SHARPNESS
 
 
+def disguised(word: str) -> list[str]:
+    """The word with a letter put in at two places, and with one left out."""
+    third = len(word) // 3
+    return [word[:third] + "x" + word[third:], word[:-third] + "x" + word[-third:], word[:third] + word[third + 1 :]] if len(word) > 4 else []
+
+
 def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, passes: int = 400, cost: float = 5.0) -> np.ndarray:
     """A linear SVM with squared hinge loss by accelerated gradient steps; the last weight is the bias."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -133,16 +139,17 @@ class ToxicWords:
     @classmethod
     def fit(cls, toxic: list[str], clean: list[str]) -> ToxicWords:
         # Half of them toxic; of the clean ones, which come hardest first, half the hardest.
-        half, quarter = LANDMARKS // 2, LANDMARKS // 4
+        half, quarter = min(LANDMARKS // 2, len(toxic)), LANDMARKS // 4
         rest = clean[quarter:]
         landmarks = toxic[:: max(1, len(toxic) // half)][:half] + clean[:quarter] + rest[:: max(1, len(rest) // quarter)][:quarter]
         kernel = WordKernel(tuple(landmarks))
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64) + 1e-3 * np.eye(len(landmarks)))
         root = vectors @ np.diag(np.maximum(values, 1e-3) ** -0.5) @ vectors.T  # Nyström features: kernel @ root
+        toxic = toxic + [v for w in toxic for v in disguised(w)]
         y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
         weight = np.where(y > 0, 0.5 / len(toxic), 0.5 / len(clean))
         w = _fit_svm(kernel(toxic + clean) @ root, y, weight * len(y))
-        return cls(kernel, (root @ w[:-1]).astype(np.float32), float(w[-1]), (kernel.table[:, : min(half, len(toxic))] > 0).any(axis=1))
+        return cls(kernel, (root @ w[:-1]).astype(np.float32), float(w[-1]), (kernel.table[:, :half] > 0).any(axis=1))
 
     def margins(self, words: list[str]) -> np.ndarray:
         """The kernel with a landmark is at most the share of a word's subsequences that it has, so
