@@ -88,7 +88,7 @@ def search_masks(sample: np.ndarray, total: int, max_bits: int = MAX_BITS) -> li
     """Masks such that any two fingerprints within ``max_bits`` bits agree on one of them.
 
     For each number of groups, dynamic programming picks the thresholds with the least estimated
-    cost: the bucket rows to write plus the candidates to verify, scaled from the sample to
+    cost: a fixed one for each mask, the bucket rows to write and the candidates to verify, scaled from the sample to
     ``total`` fingerprints.
     """
     scale = (total / max(len(sample), 1)) ** 2
@@ -105,7 +105,7 @@ def search_masks(sample: np.ndarray, total: int, max_bits: int = MAX_BITS) -> li
             after: dict[int, tuple[float, list[int]]] = {}
             for done, (cost, chosen) in states.items():
                 for t in range(-1, max_bits + 1):
-                    more = 0.0 if t < 0 else 20.0 * total * comb(len(group), t) + within[t] * scale
+                    more = 0.0 if t < 0 else (20.0 * total + 1e5) * comb(len(group), t) + within[t] * scale
                     if done + t not in after or cost + more < after[done + t][0]:
                         after[done + t] = (cost + more, [*chosen, t])
             states = after
