@@ -35,6 +35,8 @@ MAX_EXAMPLES = 3_000
 LANDMARKS = 96
 #: A word must come with this many toxic documents to be an example of toxic words.
 MIN_TOXIC = 3
+#: Clean words that may stay on the toxic side.
+SPARED = 5
 #: Times that the clean words judged worst join the examples.
 REFITS = 3
 TOXIC_FROM = 0.7
@@ -239,7 +241,7 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_lab
     if not toxic or not clean:
         return None
     model = ToxicWords.fit(toxic, clean)
-    for _ in range(REFITS):
+    for refit in range(REFITS + 1):
 
         def margins(batches: Iterator[pa.RecordBatch], model: ToxicWords = model) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -247,9 +249,13 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_lab
                 yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(values.astype(np.float64))], ["word", "margin"])
 
         wrong = words.where("clean > 0 and clean >= toxic").select("word").mapInArrow(margins, "word string, margin double").where("margin > -0.7")
-        hard = [r.word for r in wrong.orderBy(F.desc("margin"), "word").limit(MAX_EXAMPLES // 2).collect()]
-        clean = list(dict.fromkeys(hard + clean))
-        model = ToxicWords.fit(toxic, clean)
+        hard = wrong.orderBy(F.desc("margin"), "word").limit(MAX_EXAMPLES // 2).collect()
+        if refit < REFITS:
+            clean = list(dict.fromkeys([r.word for r in hard] + clean))
+            model = ToxicWords.fit(toxic, clean)
+        elif len(hard) > SPARED:
+            # Clean words keep to their side, but for a few that may be labelled wrongly.
+            model.bias -= max(0.0, hard[SPARED].margin)
     return model
 
 
