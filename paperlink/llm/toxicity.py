@@ -35,11 +35,15 @@ MAX_EXAMPLES = 3_000
 LANDMARKS = 96
 #: A word must come with this many toxic documents to be an example of toxic words.
 MIN_TOXIC = 3
-#: Clean words that may stay on the toxic side.
-SPARED = 5
+#: Toxic documents that the model would rather miss than reject one clean document.
+CLEAN_COST = 4
+#: A clean example weighs as much as its number of clean documents, up to this.
+MAX_WEIGHT = 20
 #: Times that the clean words judged worst join the examples.
 REFITS = 3
 TOXIC_FROM = 0.7
+#: The margin that gives this score.
+MARGIN = 0.3
 #: Squared kernel that a word must be able to reach with a toxic landmark to be compared with them.
 NEAR_SHARE = 0.4
 
@@ -139,7 +143,9 @@ class ToxicWords:
     toxic_parts: np.ndarray  # which subsequences some toxic landmark has
 
     @classmethod
-    def fit(cls, toxic: list[str], clean: list[str]) -> ToxicWords:
+    def fit(cls, toxic: list[str], clean_docs: dict[str, int]) -> ToxicWords:
+        """``clean_docs`` has the clean words, hardest first, and how many clean documents have each."""
+        clean = list(clean_docs)
         # Half of them toxic; of the clean ones, which come hardest first, half the hardest.
         half, quarter = min(LANDMARKS // 2, len(toxic)), LANDMARKS // 4
         rest = clean[quarter:]
@@ -149,7 +155,8 @@ class ToxicWords:
         root = vectors @ np.diag(np.maximum(values, 1e-3) ** -0.5) @ vectors.T  # Nyström features: kernel @ root
         toxic = toxic + [v for w in toxic for v in disguised(w)]
         y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
-        weight = np.where(y > 0, 0.5 / len(toxic), 0.5 / len(clean))
+        counts = np.minimum(list(clean_docs.values()), MAX_WEIGHT)
+        weight = np.append(np.full(len(toxic), 0.5 / len(toxic)), 0.5 * counts / counts.sum())
         w = _fit_svm(kernel(toxic + clean) @ root, y, weight * len(y))
         return cls(kernel, (root @ w[:-1]).astype(np.float32), float(w[-1]), (kernel.table[:, :half] > 0).any(axis=1))
 
@@ -203,8 +210,8 @@ def _score(model: ToxicWords | None, carried: Carried, limit: int = 400_000):
                     starts = np.cumsum([0] + [len(p) for p in parts[:-1]])
                     known.update(zip(new, np.maximum.reduceat(margins, starts).tolist()))
                 scores += [max(map(known.__getitem__, d), default=-2.0) if model else -2.0 for d in documents]
-            # A margin of 0.3 gives 0.7: three times as far from the clean side as from the toxic one.
-            worst = 1 / (1 + np.exp(-np.clip(np.log(7 / 3) / 0.3 * np.array(scores), -30, 30)))
+            slope = np.log(TOXIC_FROM / (1 - TOXIC_FROM)) / MARGIN
+            worst = 1 / (1 + np.exp(-np.clip(slope * np.array(scores), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(worst, pa.float64()), *carried.arrays(batch)], ["id", "score", *carried.own])
 
     return run
@@ -222,6 +229,15 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _best_shift(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """How far to move all margins down so that wrong documents cost least, by rows of (margin of a
+    word, documents with it): clean words above the shift reject theirs, toxic ones below lose theirs."""
+    shifts = np.unique(np.maximum(0.0, np.append(clean[:, 0], 0.0)))
+    rejected = ((clean[:, 0] > shifts[:, None]) * clean[:, 1]).sum(axis=1)
+    missed = ((toxic[:, 0] < shifts[:, None] + MARGIN) * toxic[:, 1]).sum(axis=1)
+    return float(shifts[np.argmin(CLEAN_COST * rejected + missed)])
+
+
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_labelled: int = MAX_LABELLED) -> ToxicWords | None:
     """Fit the model to ``docs`` (id, text) and ``labels`` (id, toxic); None without both kinds of labels."""
     picks = [
@@ -234,10 +250,11 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_lab
     words = work.save(words.withColumn("clean", F.col("docs") - F.col("toxic")), "words")
     only_toxic = words.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") > 50 * F.col("clean")))
     blamed = found.where("toxic = 1").join(only_toxic.select("word", F.col("toxic").alias("n")), "word").groupBy("text_key").agg(F.max_by("word", F.struct("n", "word")).alias("word"))
-    toxic = [r.word for r in blamed.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_EXAMPLES).collect()]
+    toxic_docs = {r.word: r["count"] for r in blamed.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_EXAMPLES).collect()}
+    toxic = list(toxic_docs)
     common = words.where("clean > 1 and clean > toxic").orderBy(F.desc("clean"), "word").limit(MAX_EXAMPLES // 2)
     mixed = words.where("clean > 0 and clean >= toxic").orderBy(F.xxhash64("word"), "word").limit(MAX_EXAMPLES // 2)
-    clean = list(dict.fromkeys(r.word for r in common.unionByName(mixed).collect()))
+    clean = {r.word: r.clean for r in common.unionByName(mixed).collect()}
     if not toxic or not clean:
         return None
     model = ToxicWords.fit(toxic, clean)
@@ -246,16 +263,17 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, work: Workspace, max_lab
         def margins(batches: Iterator[pa.RecordBatch], model: ToxicWords = model) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = model.margins(batch.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(values.astype(np.float64))], ["word", "margin"])
+                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("clean"), pa.array(values.astype(np.float64))], ["word", "clean", "margin"])
 
-        wrong = words.where("clean > 0 and clean >= toxic").select("word").mapInArrow(margins, "word string, margin double").where("margin > -0.7")
+        wrong = words.where("clean > 0 and clean >= toxic").select("word", "clean").mapInArrow(margins, "word string, clean long, margin double").where("margin > -0.7")
         hard = wrong.orderBy(F.desc("margin"), "word").limit(MAX_EXAMPLES // 2).collect()
         if refit < REFITS:
-            clean = list(dict.fromkeys([r.word for r in hard] + clean))
+            clean = {r.word: r.clean for r in hard} | clean
             model = ToxicWords.fit(toxic, clean)
-        elif len(hard) > SPARED:
-            # Clean words keep to their side, but for a few that may be labelled wrongly.
-            model.bias -= max(0.0, hard[SPARED].margin)
+        else:
+            model.bias -= _best_shift(
+                np.array([(r.margin, r.clean) for r in hard]).reshape(-1, 2), np.stack([model.margins(toxic), list(toxic_docs.values())], axis=1)
+            )
     return model
 
 
