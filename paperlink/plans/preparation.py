@@ -22,6 +22,14 @@ def ingest_tagged_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persist_table(spark, records(spark, tables_dir), "dump_records")
 
 
+def ingest_text_dumps(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """One row per citation of the dump text files in ``dumps_dir`` (``source=<source>/file=<file>/``),
+    with the number of its first line in the file; written as a table."""
+    blocks = persist_table(spark, dumps.read_text_blocks(spark, dumps_dir), "dump_lines")
+    found = dumps.dump_records(dumps.number_lines(blocks)).withColumnRenamed("first_line_id", "first_line_no")
+    return persist_table(spark, found.select("source", "file", "first_line_no", *dumps.RECORD_FIELDS), "text_dump_records")
+
+
 def parse_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record's year text as a number; unparseable text gives null."""
     return prepare.parse_years(records(spark, tables_dir)).select("first_line_id", "source", "year", "year_value")

@@ -19,7 +19,7 @@ one very large dump file is spread over many tasks instead of landing in a singl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlink.functions import text
@@ -126,3 +126,55 @@ def dump_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Da
     for f in RECORD_FIELDS:
         any_field = any_field | F.col(f).isNotNull()
     return records.where(any_field).select(*RECORD_COLUMNS)
+
+
+def write_text_dumps(lines: DataFrame, path: str) -> None:
+    """Write a line table as dump text files, ``source=<source>/file=<file>/`` with one file each."""
+    (
+        lines.select("source", "file", "line_id", "line")
+        .repartition("source", "file")
+        .sortWithinPartitions("source", "file", "line_id")
+        .select("source", "file", "line")
+        .write.partitionBy("source", "file")
+        .option("lineSep", "\n")
+        .text(path)
+    )
+
+
+def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the dump text files in ``path``, laid out as ``source=<source>/file=<file>/<one text file>``.
+
+    Returns (source, file, block, place, line): ``block`` is where the part of the file that one task
+    read begins, and ``place`` grows along the lines of a block. Only a line feed ends a line.
+    """
+    return (
+        spark.read.schema("line string, source string, file string")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            "source",
+            "file",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            "line",
+        )
+    )
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """The line table (line_id, source, file, line) of ``read_text_blocks``; line_id counts from 1 in
+    each file. Lines are counted inside each block and the counts of earlier blocks added, so no
+    task needs a whole file. ``blocks`` must be a written table: it is read twice.
+    """
+    in_block = Window.partitionBy("source", "file", "block").orderBy("place")
+    earlier = Window.partitionBy("source", "file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        blocks.groupBy("source", "file", "block")
+        .count()
+        .select("source", "file", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    )
+    return (
+        blocks.withColumn("number", F.row_number().over(in_block))
+        .join(before, ["source", "file", "block"])
+        .select((F.col("before") + F.col("number")).alias("line_id"), "source", "file", "line")
+    )

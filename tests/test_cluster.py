@@ -1,10 +1,11 @@
 """Clustering: components against a small union-find, long chains, numbering, survivors."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from paperlink.operators import cluster
+from paperlink.operators import cluster, evaluate
 
 
 def union_find(edges):
@@ -108,3 +109,17 @@ def test_first_fit_job_on_saved_pairs(spark, odd):
     want = first_fit_by_hand([("a:" + r["left_id"], "b:" + r["right_id"]) for r in rows])
     got = {(r["cluster_no"], r["node"]) for r in clusters.cluster_first_fit(spark, odd).collect()}
     assert got == want
+
+
+def test_cluster_agreement_counts_pairs_of_nodes(spark):
+    rng = random.Random(3)
+    sides = []
+    for nodes in (range(40), range(10, 50)):
+        sides.append({f"n{i}": f"c{rng.randrange(6)}" for i in nodes})
+    found, truth = ({p for p in combinations(sorted(s), 2) if s[p[0]] == s[p[1]]} for s in sides)
+    frames = [spark.createDataFrame(list(s.items()), "node string, cluster_id string") for s in sides]
+    row = evaluate.cluster_agreement(*frames).first()
+    assert (row.tp, row.fp, row.fn) == (len(found & truth), len(found - truth), len(truth - found))
+    assert abs(row.precision - row.tp / len(found)) < 1e-12 and abs(row.recall - row.tp / len(truth)) < 1e-12
+    alone = evaluate.cluster_agreement(frames[0].limit(0), frames[1].limit(0)).first()
+    assert tuple(alone) == (0, 0, 0, 0.0, 0.0, 0.0)

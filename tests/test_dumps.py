@@ -96,3 +96,22 @@ def test_dump_table_matches_plain_reading(spark, odd):
     lines = read_lines(spark, odd)
     rows = [tuple(r) for r in lines.select("line_id", "source", "file", "line").collect()]
     assert as_tuples(dumps.dump_records(lines, chunk_lines=500)) == parse_by_hand(rows)
+
+
+def test_text_files_give_the_records_of_their_lines(spark, tmp_path):
+    lines = lines_frame(spark, DUMP)
+    dumps.write_text_dumps(lines, str(tmp_path / "dumps"))
+    first = {}
+    want = []
+    for i, (source, file, _) in enumerate(DUMP):
+        first.setdefault((source, file), i)
+    for row in parse_by_hand([(i, s, f, l) for i, (s, f, l) in enumerate(DUMP)]):
+        want.append((row[0] - first[row[1], row[2]] + 1, *row[1:]))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (whole, "37b"):  # whole files, then many tasks for each file
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        dumps.read_text_blocks(spark, str(tmp_path / "dumps")).write.parquet(str(tmp_path / f"blocks-{size}"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+        blocks = spark.read.parquet(str(tmp_path / f"blocks-{size}"))
+        assert size == whole or blocks.select("file", "block").distinct().count() > 4
+        assert as_tuples(dumps.dump_records(dumps.number_lines(blocks))) == sorted(want)
