@@ -25,9 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near duplicates: that with the smallest id, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by a number. It is saved with them, as tasks
+    that run again may number rows anew.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = Workspace(spark, "numbered-documents").save(docs.select(*COLUMNS, key.alias("row")), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows, id_column="row")
+    first = groups.where("row.number = component_id.number").select(F.col("row.number").alias("number"))
+    return rows.withColumn("number", F.col("row.number")).join(first, "number", "left_semi").select(*COLUMNS)
 
 
 def trim_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
