@@ -3,8 +3,9 @@
 A page is parsed into blocks of text. What the markup itself names as something else than the article
 (menus, footers, forms, adverts, notices, comments) is left out. Templates that it does not name are
 found by repetition: each element subtree around a block is hashed, Spark counts on how many pages
-of its host each hash occurs, and subtrees that recur on many different pages are deleted. Running
-text inside an article element is not counted, so copies of one article on a host stay whole.
+of its host each hash occurs, and subtrees that recur on a large share of its different pages are
+deleted. Text inside an article element belongs to no counted subtree, so copies of one article on a
+host stay whole, and so do the list items and table cells that many articles have.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from paperlink.llm.url_filter import host
 from paperlink.llm.workspace import Workspace
 
-#: A subtree found on this many pages of a host is part of its template.
+#: A subtree found on this share of a host's different pages is part of its template. Hosts may have
+#: a few layouts, so it is less than half.
+MIN_SHARE = 0.3
+#: Fewer pages than this do not show a template, whatever their share.
 MIN_PAGES = 10
 
 #: Elements without an end tag.
@@ -34,7 +38,6 @@ _ARTICLE = frozenset(("article", "main"))
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split()) | _INLINE
 #: Elements that a new one of the same kind, or for p any block, closes.
 _CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -61,7 +64,7 @@ class _Element:
         self.tag, self.parts, self.blocks = tag, [tag], []
         self.article = tag in _ARTICLE or (parent is not None and parent.article)
         self.out = (parent is not None and parent.out) or _left_out(tag, attributes, self.article)
-        self.counted = tag not in ("html", "body") and tag not in _ARTICLE and not (self.article and tag in _PROSE)
+        self.counted = tag not in ("html", "body")
 
 
 def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
@@ -88,7 +91,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
             top.parts.append(text)
             if not top.out:
                 for element in stack:
-                    if element.counted:
+                    if element.counted and not top.article:
                         element.blocks.append(len(blocks))
                 blocks.append((text, []))
 
@@ -156,7 +159,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(blocks, _BLOCKS)], [*rows.schema.names, "blocks"])
 
 
-def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
+) -> DataFrame:
     """(id, url, text) for each row of ``pages``; blocks of text are joined by blank lines.
 
     A null, empty or textless html gives an empty text. Pages without a host share one. A subtree
@@ -173,7 +178,9 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     open_pages = parsed.where(F.size("inside") > 0)
     # Different pages only: copies of one page have the same blocks.
     subtrees = work.save(open_pages.select("host", "page", F.explode("inside").alias("subtree")).distinct(), "subtrees")
-    template = work.save(subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).select("host", "subtree"), "template")
+    often = work.save(subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages), "often")
+    hosts = work.save(parsed.where(F.size("blocks") > 0).select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")), "hosts")
+    template = work.save(often.join(hosts, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "subtree"), "template")
     deleted = work.save(subtrees.join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("deleted")), "deleted")
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b.inside, F.coalesce("deleted", F.array().cast("array<long>"))))
     cleaned = open_pages.join(deleted, ["host", "page"], "left").select("id", "url", kept.alias("blocks"))
