@@ -31,28 +31,36 @@ MIN_PAGES = 10
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup, and is never text of the page.
-_RAW = "script|style|textarea|title|noscript|template|iframe|svg|math|object|select"
+_RAW = "script|style|textarea|title|noscript|template|iframe|svg|object|select|annotation-xml|annotation"
 #: Elements that are never part of an article's text.
-_ASIDE = frozenset("nav footer aside form button dialog menu label fieldset audio video canvas figcaption".split())
+_ASIDE = frozenset("nav footer aside form button dialog menu label fieldset audio video canvas".split())
 _ARTICLE = frozenset(("article", "main"))
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle mpadded mphantom merror menclose msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
+#: Elements that part words without parting blocks.
+_SPACES = frozenset("br mspace mtr mtd".split())
 #: Elements that a new one of the same kind, or for p any block, closes.
 _CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 _ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-#: Words in a class or id that name something else than the article.
+#: Words in a class or id that name something else than the article, on elements outside it.
 _NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|newsletter|subscribe|popup|modal|nav|navbar|navigation|menu|"
     r"breadcrumbs?|sidebar|footer|masthead|share|sharing|social|related|recommended|comments?|disqus|replies|respond|pagination|pager|widget|login|signup)(?:$|[\s_-])",
     re.I,
 )
+#: Inside an article such words may name its own sections (related-work), so only these whole names count.
+_NAMES_INSIDE = frozenset(
+    "ad ads advert advertisement advertorial sponsored promo newsletter newsletter-signup cookie-notice breadcrumb breadcrumbs navbar pagination comments comment-list "
+    "comments-area disqus_thread share-buttons share-links sharing-buttons social-share social-links social-buttons related-posts related-articles related-links related-stories".split()
+)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _ROLE = re.compile(r"(?:^|\s)role\s*=\s*[\"']?([\w-]+)", re.I)
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:{_RAW})(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(?<=[\s\"']))?/>|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 
@@ -74,7 +82,8 @@ def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     role = _ROLE.search(attributes)
     names = " ".join(next(filter(None, m), "") for m in _NAMED.findall(attributes))
-    return bool((role and role[1].lower() in _ROLES) or (names and _NAMES.search(names)) or _HIDDEN.search(attributes))
+    named = not _NAMES_INSIDE.isdisjoint(names.lower().split()) if in_article else _NAMES.search(names)
+    return bool((role and role[1].lower() in _ROLES) or named or _HIDDEN.search(attributes))
 
 
 def page_blocks(html: str) -> list[tuple[str, list[int]]]:
@@ -114,7 +123,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
                     break
                 if stack[depth].tag not in _INLINE:
                     break
-        elif tag == "br":
+        elif tag in _SPACES:
             pending.append(" ")
         if tag in _VOID or attributes.endswith("/"):
             return
