@@ -71,6 +71,16 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
 
 
+def _name(number: str, page_id: str) -> Column:
+    """A record's name: the number of its row, and after a colon the page's id unless that is null."""
+    return F.concat_ws(":", F.col(number).cast("string"), F.col(page_id).cast("string"))
+
+
+def _page_id(name: Column) -> Column:
+    colon = F.instr(name, ":")
+    return F.when(colon > 0, F.substr(name, colon + 1))
+
+
 def _page_name(record_id: str) -> str:
     return record_id.removeprefix("<urn:page:").removesuffix(">")
 
@@ -108,18 +118,24 @@ def _write_records(root: str):
 def write_archive(pages: DataFrame, work: Workspace, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Archive ``pages`` (id, url, html); returns the captures (key, name, file, offset, size).
 
-    A record's name is its page's id. Of payloads of at least ``min_revisit_bytes`` that are equal, the
-    page with the smallest id is the response.
+    A record's name is the number of its row and its page's id, as ids may repeat or be null. Of
+    payloads of at least ``min_revisit_bytes`` that are equal, the page with the smallest id is the
+    response.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = work.save(pages.select("id", F.sha1(payload).alias("digest"), F.length(payload).alias("bytes")), "digests")
-    first = digests.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = work.save(first.select("digest", "first"), "first")
-    revisits = work.save(digests.join(first, "digest").where("id != first").select("id", F.col("first").cast("string").alias("refers_to")), "revisits")
-    named = pages.join(revisits, "id", "left").withColumn("name", F.coalesce(F.col("id").cast("string"), F.lit("")))
+    numbered = pages.withColumns({"number": F.monotonically_increasing_id(), "digest": F.sha1(payload), "bytes": F.length(payload)})
+    # Saved, so that rows keep their numbers when tasks run again.
+    rows = work.save(numbered, "rows")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")
+    first = rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = work.save(first.select("digest", F.col("first.number").alias("first"), _name("first.number", "first.id").alias("refers_to")), "first")
+    revisits = work.save(rows.select("number", "digest").join(first, "digest").where("number != first").select("number", "refers_to"), "revisits")
+    named = rows.join(revisits, "number", "left").withColumn("name", _name("number", "id"))
     key = F.concat(F.coalesce(url_key(F.col("url")), F.lit(")")), F.lit(" "), F.col("name"))
-    rows = named.select(key.alias("key"), "name", "url", "html", "refers_to")
-    return work.save(rows.mapInArrow(_write_records(f"{work.root}/archive"), "key string, name string, file string, offset long, size long"), "captures")
+    records = named.select(key.alias("key"), "name", "url", "html", "refers_to")
+    captures = work.save(records.mapInArrow(_write_records(f"{work.root}/archive"), "key string, name string, file string, offset long, size long"), "captures")
+    work.drop("rows")
+    return captures
 
 
 def _write_shards(root: str, block_captures: int):
@@ -249,9 +265,8 @@ def archive_pages(pages: DataFrame, id_column: str = "page_id", min_revisit_byte
 
     Returns (id, url, record_type, refers_to, payload_bytes, payload_digest, payload) per page; a
     revisit has no payload of its own but the length and digest of the one it repeats. A null html is
-    an empty payload and a null URL an empty one. Ids must be unique and not null, as they name
-    records: rows that repeat an id are archived each, but read back as one of them. Other columns
-    are ignored; an empty table gives no rows.
+    an empty payload and a null URL an empty one. Ids may repeat or be null: each row has a record of
+    its own. Other columns are ignored; an empty table gives no rows.
     """
     work = Workspace(pages.sparkSession, "web-archive")
     id_type = pages.schema[id_column].dataType.simpleString()
@@ -261,5 +276,11 @@ def archive_pages(pages: DataFrame, id_column: str = "page_id", min_revisit_byte
     keys = captures.select("key").repartitionByRange(parts, "key").sortWithinPartitions("key")
     read = read_captures(keys, shards, work.root)
     return read.select(
-        F.col("name").cast(id_type).alias(id_column), "url", "record_type", F.col("refers_to").cast(id_type).alias("refers_to"), "payload_bytes", "payload_digest", "payload"
+        _page_id(F.col("name")).cast(id_type).alias(id_column),
+        "url",
+        "record_type",
+        _page_id(F.col("refers_to")).cast(id_type).alias("refers_to"),
+        "payload_bytes",
+        "payload_digest",
+        "payload",
     )
