@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlink.llm import contamination, language_model, near_duplicates, packing, page_text, quality_rules, repeated_spans, toxicity, web_archive
-from paperlink.llm.subwords import vocabulary_file
+from paperlink.llm import contamination, importance_sampling, language_model, license_scan, near_duplicates, packing, page_text, quality_rules, repeated_spans, token_alignment, toxicity, web_archive
+from paperlink.llm.subwords import model_file, vocabulary_file
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,22 @@ def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame
     scored = language_model.score_documents(_table(spark, tables_dir, "documents"), ~_held_out(7, 2), vocabulary_file())
     held_out = F.coalesce(_held_out(7, 2), F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are."""
+    found = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), vocabulary_file(), model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark."""
+    return importance_sampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def label_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    found = license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+    labels = F.array_sort(F.array_union("base_labels", F.transform("matches", lambda m: m.label)))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score")

@@ -22,7 +22,13 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
         return f.read()
 
 
-def _byte_letters() -> dict[str, int]:
+def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """The content of a sentencepiece file in ``folder``, which defaults to $TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def byte_letters() -> dict[str, int]:
     """The character that stands for each byte in byte-level vocabularies: printable Latin-1
     characters for themselves, the other bytes in order from U+0100."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
@@ -39,7 +45,7 @@ class Subwords:
 
     def __init__(self, vocabulary: str, limit: int = 500_000):
         self._exact = Tokenizer.from_str(vocabulary)
-        letters = _byte_letters()
+        letters = byte_letters()
         special = [t.content for t in self._exact.get_added_tokens_decoder().values()]
         ranks = {bytes(map(letters.__getitem__, piece)): i for piece, i in self._exact.get_vocab(with_added_tokens=False).items() if piece not in special}
         self._encode = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
