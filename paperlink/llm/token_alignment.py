@@ -13,7 +13,7 @@ So no task holds more than one block, whatever the size of the corpus or of the
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,69 +23,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from paperlink.llm.subwords import byte_letters, subwords
 from paperlink.llm.words import text_slices
 from paperlink.llm.workspace import Workspace
 
 #: Text that one block holds, in bytes; a longer text is a block of its own.
-BLOCK_BYTES = 6 << 20
-#: White space whose tokens depend on more than one space-separated part of the text.
-_JOINED_SPACE = re.compile(r"\s\s(?:\s|\Z)|  |\A | \Z")
+BLOCK_BYTES = 2 << 20
 #: Steps that the search for a shared end takes from the middle before it looks at all ends at once.
 _NEAR = 32
 
 
 class TokenPairs:
     """Texts to the ids of both tokenizers: byte-level BPE of a space and the text, and a
-    sentencepiece model that adds the space itself.
+    sentencepiece model that adds the space itself."""
 
-    Ids are looked up for each space-separated part, remembered for the first ``limit`` short ones.
-    """
-
-    def __init__(self, vocabulary: str, model: bytes, limit: int = 300_000):
+    def __init__(self, vocabulary: str, model: bytes):
         self._a = subwords(vocabulary)
         letters = byte_letters()
-        names = Tokenizer.from_str(vocabulary).get_vocab()
+        names = json.loads(vocabulary)["model"]["vocab"]
         self._a_bytes = [b""] * (max(names.values()) + 1)
         for piece, i in names.items():
             self._a_bytes[i] = bytes(letters.get(c, 0) for c in piece)
         self._b = SentencePieceProcessor(model_proto=model)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
         self._b_bytes = [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self._cut_at_spaces = not any("▁" in p[1:] and p.strip("▁") for p in pieces)
         self.a_size = np.array([len(t) for t in self._a_bytes], np.int64)
         self.b_size = np.array([len(t) for t in self._b_bytes], np.int64)
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
-        self._limit = limit
-
-    def _encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """Both id sequences, or None unless each spells out a space and the text."""
-        a, b = self._a.word_ids(text), self._b.encode(text)
-        whole = b" " + text.encode()
-        if b"".join(map(self._a_bytes.__getitem__, a)) != whole or b"".join(map(self._b_bytes.__getitem__, b)) != whole:
-            return None
-        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
-
-    def _part(self, part: str) -> tuple[bytes, bytes] | None:
-        ids = self._encode(part)
-        if len(part) <= 64 and len(self._known) < self._limit:
-            self._known[part] = ids
-        return ids
-
-    def ids(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of both tokenizers as little-endian unsigned 32-bit integers; none for an empty text
-        and for one that either tokenizer changes."""
-        if not text:
-            return b"", b""
-        if not self._cut_at_spaces or _JOINED_SPACE.search(text):
-            return self._encode(text) or (b"", b"")
-        known = self._known
-        parts = [known[p] if p in known else self._part(p) for p in text.split(" ")]
-        if None in parts:
-            return b"", b""
-        return b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, the ids of all texts and where each text's ids stop. An empty text, and
+        one that either tokenizer changes, so that its tokens do not spell it, has none."""
+        found = []
+        for text, b in zip(texts, self._b.encode(texts, num_threads=1)):
+            a, whole = self._a.word_ids(text) if text else [], b" " + text.encode()
+            spelled = b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b)) == whole
+            found.append([np.array(side if spelled else [], np.int32) for side in (a, b)])
+        return [(np.concatenate(side), np.cumsum([len(ids) for ids in side])) for side in zip(*found)]
 
 
 @lru_cache(maxsize=1)
@@ -145,12 +119,12 @@ def _links(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray) -
     neighbouring ends, of either side, one token of each side overlap."""
     ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
     ends = ends[np.diff(ends, prepend=-1) > 0]
-    return ends, a[np.searchsorted(a_end, ends)] << 32 | b[np.searchsorted(b_end, ends)]
+    return ends, a[np.searchsorted(a_end, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_end, ends)]
 
 
 def _cut_bytes(values: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """One binary value of little-endian unsigned 32-bit integers for each run that ends at a stop."""
-    data = values.astype("<u4").tobytes()
+    """One binary value of little-endian 32-bit integers for each run that ends at a stop."""
+    data = values.astype("<i4").tobytes()
     places = [0, *(4 * stops).tolist()]
     return pa.array([data[i:j] for i, j in zip(places, places[1:])], pa.binary())
 
@@ -167,9 +141,7 @@ def _align(vocabulary: str, model: bytes):
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in text_slices(batch, max_bytes=BLOCK_BYTES):
-                ids = [tokens.ids(t.decode()) for t in texts]
-                a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*ids))
-                a_stop, b_stop = (np.cumsum([len(x) // 4 for x in side]) for side in zip(*ids))
+                (a, a_stop), (b, b_stop) = tokens.encode([t.decode() for t in texts])
                 a_end, b_end = np.cumsum(tokens.a_size[a]), np.cumsum(tokens.b_size[b])
                 filled = np.diff(a_stop, prepend=0) > 0
                 a_cut, b_cut = shared_cuts(a_end, b_end, a_stop[filled], b_stop[filled])
@@ -181,8 +153,8 @@ def _align(vocabulary: str, model: bytes):
                     {
                         "id": batch.column("id").slice(first, len(texts)),
                         "block": pa.array([block] * len(texts), pa.int64()),
-                        "a": pa.array([x for x, _ in ids], pa.binary()),
-                        "b": pa.array([x for _, x in ids], pa.binary()),
+                        "a": _cut_bytes(a, a_stop),
+                        "b": _cut_bytes(b, b_stop),
                         "a_sizes": _cut_bytes(np.diff(a_cut, prepend=0), groups),
                         "b_sizes": _cut_bytes(np.diff(b_cut, prepend=0), groups),
                         "pairs": pa.ListArray.from_arrays(places, counted),
@@ -202,15 +174,14 @@ def _id_texts(size: int) -> list[bytes]:
 def _group_texts(a, b, a_sizes, b_sizes, stops, ids: int) -> list[str]:
     """The groups of each document as text, for documents that end at the token numbers ``stops``."""
     a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    tokens = np.zeros(len(a) + len(b), np.int64)
-    signs_a, signs_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    tokens = np.zeros(len(a) + len(b), np.int32)
+    signs_a, signs_b = np.zeros(len(a), np.int32), np.zeros(len(b), np.int32)
     signs_a[a_last - 1], signs_b[b_last - 1] = 1, 2
     # In the text, the tokens of each group's first side stand before those of its second.
     tokens[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = 3 * a + signs_a
     tokens[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = 3 * b + signs_b
-    parts = list(map(_id_texts(ids).__getitem__, tokens.tolist()))
-    places = [0, *stops.tolist()]
-    return [b"".join(parts[i:j])[:-1].decode() for i, j in zip(places, places[1:])]
+    texts, places = _id_texts(ids), [0, *stops.tolist()]
+    return [b"".join(map(texts.__getitem__, tokens[i:j].tolist()))[:-1].decode() for i, j in zip(places, places[1:])]
 
 
 def _judge(vocabulary: str, model: bytes):
@@ -218,7 +189,7 @@ def _judge(vocabulary: str, model: bytes):
 
     def ints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         values = column.to_pylist()
-        return np.frombuffer(b"".join(values), "<u4").astype(np.int64), np.cumsum([len(v) // 4 for v in values])
+        return np.frombuffer(b"".join(values), "<i4"), np.cumsum([len(v) // 4 for v in values])
 
     def run(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         tokens = _token_pairs(vocabulary, model)
