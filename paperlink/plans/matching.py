@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from paperlink.functions import similarity as sim
 from paperlink.functions import text
-from paperlink.operators import blocking, matching
+from paperlink.operators import blocking, linking, matching, neighbors
 from paperlink.plans.common import persist_table
-from paperlink.sources.tables import read_catalogs, read_venue_rules
+from paperlink.sources.tables import read_catalogs, read_venue_rules, tagged
 
 
 def title_initials_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -164,3 +164,47 @@ def dedupe_catalog_b(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("x.paper_id").alias("id1"), F.col("y.paper_id").alias("id2"))
         .distinct()
     )
+
+
+#: Places between two records in the sorted order of titles up to which they are compared.
+NEIGHBOR_REACH = 9
+
+
+def match_sorted_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose titles stand close together in one sorted order of both catalogs and whose mean
+    word-set Jaccard over four fields reaches 0.7."""
+    return sorted_neighbor_pairs(*read_catalogs(spark, tables_dir))
+
+
+def sorted_neighbor_pairs(a: DataFrame, b: DataFrame, threshold: float = 0.7, reach: int = NEIGHBOR_REACH, **chunks: int) -> DataFrame:
+    """(left_id, right_id, score) of similar records at most ``reach`` places apart. Titles are sorted
+    by their lower-cased words, records without a title word are left out, and repeated rows count once."""
+    fields = list(matching.BASELINE_FIELDS)
+    rows = tagged(a, b).select("catalog", "paper_id", *fields).distinct().withColumn("sort_title", text.normalize_text("title")).where("sort_title != ''")
+    rows = matching.field_features(rows, fields, text.word_set)
+    order = ["sort_title", "catalog", "paper_id", "title", "authors", "year", "venue"]
+    met = neighbors.sorted_neighbors(rows, order, "catalog", reach, ["paper_id", *[f"f_{f}" for f in fields]], **chunks)
+    score = sim.field_mean([sim.jaccard(F.col(f"x.f_{f}"), F.col(f"y.f_{f}")) for f in fields])
+    scored = met.select(F.col("x.paper_id").alias("left_id"), F.col("y.paper_id").alias("right_id"), score.alias("score"))
+    return matching.best_score(scored.where(F.col("score") >= threshold))
+
+
+def one_to_one_links(a: DataFrame, b: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """(left_id, right_id, score): each record's best free counterpart among those with equal title
+    initials and a mean word-set Jaccard over four fields of at least ``threshold``."""
+    fields = list(matching.BASELINE_FIELDS)
+    left, left_rows = linking.content_classes(a, "paper_id", fields)
+    right, right_rows = linking.content_classes(b, "paper_id", fields)
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        return blocking.block_title_initials(rows).select(F.col("class").alias(name), "block_key").distinct()
+
+    scored = matching.all_pairs_baseline(left_rows.withColumnRenamed("class", "paper_id"), right_rows.withColumnRenamed("class", "paper_id"), threshold)
+    scored = scored.join(keyed(left_rows, "left_id"), "left_id").join(keyed(right_rows, "right_id"), ["right_id", "block_key"], "left_semi")
+    candidates = scored.select(F.col("left_id").alias("left"), F.col("right_id").alias("right"), "score").distinct()
+    return linking.link_classes(candidates, left.withColumnRenamed("class", "left"), right.withColumnRenamed("class", "right"))
+
+
+def link_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title-initials matches reduced to one-to-one links, written as a pair table."""
+    return persist_table(spark, one_to_one_links(*read_catalogs(spark, tables_dir)), "one_to_one_links")
