@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paperlink.functions import similarity as sim
 from paperlink.functions import text
+from paperlink.operators.balance import join_blocks
 
 RECORD_FIELDS = ("title", "authors", "year", "venue")
 BASELINE_FIELDS = ("authors", "title", "year", "venue")
@@ -45,13 +46,13 @@ def pair_on_keys(
 ) -> DataFrame:
     """Every left row and right row with equal keys form a pair; score 1.0.
 
-    Each side is reduced to distinct (id, keys) first, so repeated rows cost nothing; hot
-    keys still yield all their pairs (AQE splits skewed join partitions).
+    Each side is reduced to distinct (id, keys) first, so repeated rows cost nothing; a hot
+    key still yields all its pairs, made by as many tasks as their number asks for.
     """
     lk = left.select(F.col(left_id).alias("left_id"), *keys).dropDuplicates()
     rk = right.select(F.col(right_id).alias("right_id"), *keys).dropDuplicates()
     return (
-        lk.join(rk, list(keys))
+        join_blocks(lk, rk, keys)
         .select("left_id", "right_id")
         .distinct()
         .withColumn("score", F.lit(1.0))
@@ -150,6 +151,41 @@ def jaccard_candidates(
     )
 
 
+def close_set_pairs(left: DataFrame, right: DataFrame, tokens: str, threshold: float, keys: Sequence[str] = ()) -> DataFrame:
+    """(lk, rk2, score) of all sets with a word-set Jaccard of at least ``threshold`` (above 0.5), rounded
+    to 9 places, among rows with equal ``keys``. For sets of few different tokens, such as letter pairs.
+
+    Rows have a unique ``rk``. Sets of two tokens or more that reach the threshold share two tokens at
+    least, and so two of their first n - ceil(t n) + 2 tokens by rarity (the 2-prefix scheme of Wang et
+    al. 2012). They are joined on both at once, which is far more selective than one common token. A set
+    of one token can only match its equal.
+    """
+    if threshold <= 0.5:
+        raise ValueError("sets of two tokens need a threshold above 0.5 to share both")
+    every = left.select(F.explode(tokens).alias("token")).unionByName(right.select(F.explode(tokens).alias("token")))
+    order = every.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+
+    def joined_on(rows: DataFrame, name: str) -> DataFrame:
+        ranked = (
+            rows.select("rk", *keys, F.explode(tokens).alias("token"))
+            .join(order, "token")
+            .groupBy("rk", *keys)
+            .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("set"))
+            .select(F.col("rk").alias(name), *keys, F.transform("set", lambda t: t.token).alias(f"{name}_set"))
+        )
+        prefix = F.slice(F.col(f"{name}_set"), 1, (prefix_length(F.size(f"{name}_set"), threshold) + 1).cast("int"))
+        later = F.transform(prefix, lambda x, i: F.transform(F.slice(prefix, i + 2, F.size(prefix)), lambda y: F.struct(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))))
+        alone = F.array(F.struct(F.element_at(prefix, 1).alias("x"), F.lit(None).cast("string").alias("y")))
+        return ranked.withColumn("both", F.explode(F.when(F.size(prefix) > 1, F.flatten(later)).otherwise(alone))).select(
+            name, f"{name}_set", *keys, F.col("both.x").alias("x"), F.coalesce("both.y", F.lit("")).alias("y")
+        )
+
+    near = F.least(F.size("lk_set"), F.size("rk2_set")) >= F.lit(threshold - 1e-9) * F.greatest(F.size("lk_set"), F.size("rk2_set"))
+    met = joined_on(left, "lk").join(joined_on(right, "rk2"), [*keys, "x", "y"]).where(near)
+    score = sim.rounded(sim.jaccard(F.col("lk_set"), F.col("rk2_set")))
+    return met.select("lk", "rk2", score.alias("score")).where(F.col("score") >= threshold).distinct()
+
+
 def field_features(df: DataFrame, fields: Sequence[str], feature: Callable[[Column], Column]) -> DataFrame:
     """Add ``f_<field>`` = feature(field as text) for each field."""
     out = df

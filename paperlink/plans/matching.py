@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paperlink.functions import similarity as sim
 from paperlink.functions import text
 from paperlink.operators import blocking, linking, matching, neighbors
+from paperlink.operators.balance import join_blocks
 from paperlink.plans.common import persist_table
 from paperlink.sources.tables import read_catalogs, read_venue_rules, tagged
 
@@ -118,7 +119,7 @@ def match_within_year_venue_blocks(spark: SparkSession, tables_dir: str) -> Data
 
     # Character sets are scored as 64-bit masks (a popcount per pair), computed once per record.
     score = sim.field_mean([field("authors"), field("title")])
-    pairs = la.join(lb, ["year_label", "keyword"]).select("left_id", "right_id", score.alias("score"))
+    pairs = join_blocks(la, lb, ["year_label", "keyword"]).select("left_id", "right_id", score.alias("score"))
     return matching.best_score(pairs.where(F.col("score") >= 0.7))
 
 
@@ -126,21 +127,15 @@ def match_block_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title-initials keys whose bigram sets have Jaccard >= 0.7 (or are equal) match, and
     so do all their member rows.
 
-    Keys are compared once per distinct key pair: distinct keys get a prefix-filtered
-    candidate join on bigrams, then member rows are joined on through their keys.
+    Keys are compared once per distinct key pair: distinct keys are joined on two rare bigrams
+    at once, then member rows are joined on through their keys.
     """
     a, b = read_catalogs(spark, tables_dir)
     ba = blocking.block_initials_ngrams(a, 2).select("paper_id", "block_key").distinct()
     bb = blocking.block_initials_ngrams(b, 2).select("paper_id", "block_key").distinct()
     ka = ba.select(F.col("block_key").alias("rk")).distinct().withColumn("g", F.array_distinct(text.char_ngrams(F.col("rk"), 2)))
     kb = bb.select(F.col("block_key").alias("rk")).distinct().withColumn("g", F.array_distinct(text.char_ngrams(F.col("rk"), 2)))
-    cands = matching.jaccard_candidates(ka, kb, "g", 0.7)
-    similar = (
-        cands.join(ka.select(F.col("rk").alias("lk"), F.col("g").alias("gl")), "lk")
-        .join(kb.select(F.col("rk").alias("rk2"), F.col("g").alias("gr")), "rk2")
-        .select("lk", "rk2", sim.rounded(sim.jaccard(F.col("gl"), F.col("gr"))).alias("score"))
-        .where(F.col("score") >= 0.7)
-    )
+    similar = matching.close_set_pairs(ka, kb, "g", 0.7)
     equal = ka.select(F.col("rk").alias("lk")).join(
         kb.select(F.col("rk").alias("rk2")), F.col("lk") == F.col("rk2")
     ).select("lk", "rk2", F.lit(1.0).alias("score"))
