@@ -28,8 +28,8 @@ class Row:
         self.letters = {c: None if value[c] is None else set(value[c].lower()) for c in "at"}
         in_range = r.year is not None and 1995 <= r.year <= 2004
         self.blocks = {f"{r.year}-{k}" for k in ("sigmod", "vldb") if in_range and k in (r.venue or "")}
-        self.keys = {}
-        for c in CONFIGURATIONS:
+        self.keys, self.grams = {}, {}
+        for i, c in enumerate(CONFIGURATIONS):
             own = [value[x] for x in c.column_set]
             if None in own:
                 continue
@@ -44,22 +44,26 @@ class Row:
             else:
                 continue
             if made:
-                self.keys[c] = made
+                self.keys[i] = made
+                self.grams[i] = _grams(made, int(c.method[-1])) if c.method.startswith("initials_") else set()
 
 
-def _likeness(c, x, y):
-    if c.family == "sorted" and not x.blocks & y.blocks:
-        return 0.0
-    if c.method == "scored":
-        return round(sum(_jaccard(x.letters[f] or set(), y.letters[f] or set()) for f in c.column_set) / len(c.column_set), 9)
-    if c not in x.keys or c not in y.keys:
-        return 0.0
-    if x.keys[c] == y.keys[c]:
-        return 1.0
-    if not c.method.startswith("initials_"):
-        return 0.0
-    n = int(c.method[-1])
-    return round(_jaccard(_grams(x.keys[c], n), _grams(y.keys[c], n)), 9)
+def _pairs(rows, i):
+    """The best likeness, of 0.7 or more, of all pairs of ids under one configuration."""
+    c, found = CONFIGURATIONS[i], defaultdict(float)
+    by_key = defaultdict(list)
+    for y in rows[1]:
+        by_key[y.keys.get(i)].append(y)
+    for x in rows[0]:
+        near = [(y, 1.0) for y in by_key[x.keys[i]]] if i in x.keys else []
+        if c.method == "scored":
+            near = [(y, round(sum(_jaccard(x.letters[f] or set(), y.letters[f] or set()) for f in c.column_set) / len(c.column_set), 9)) for y in rows[1] if x.blocks & y.blocks]
+        elif c.method.startswith("initials_") and i in x.keys:
+            near += [(y, round(_jaccard(x.grams[i], own[0].grams[i]), 9)) for k, own in by_key.items() if k is not None for y in own if len(x.grams[i] & own[0].grams[i]) > 1]
+        for y, score in near:
+            if score >= 0.7 and (c.family != "sorted" or x.blocks & y.blocks):
+                found[x.id, y.id] = max(found[x.id, y.id], score)
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +72,14 @@ def catalogs(spark, odd):
 
 
 @pytest.fixture(scope="module")
-def rows(catalogs):
-    return [[Row(r) for r in c.distinct().collect()] for c in catalogs]
+def some(catalogs):
+    """The records that come first by title, few enough to compare all pairs."""
+    return [c.where("title is null or lower(title) < 'd'").cache() for c in catalogs]
+
+
+@pytest.fixture(scope="module")
+def rows(some):
+    return [[Row(r) for r in c.distinct().collect()] for c in some]
 
 
 @pytest.fixture(scope="module")
@@ -84,17 +94,12 @@ def baseline(rows):
     return dict(found)
 
 
-def test_all_configurations(spark, odd, catalogs, rows, baseline):
+def test_all_configurations(spark, some, rows, baseline):
+    assert min(map(len, rows)) > 60 and len(baseline) > 30
     assert len(CONFIGURATIONS) == len({(c.family, c.column_set, c.method) for c in CONFIGURATIONS}) == 57
-    best = [defaultdict(float) for _ in CONFIGURATIONS]
-    for x in rows[0]:
-        for y in rows[1]:
-            for i, c in enumerate(CONFIGURATIONS):
-                score = _likeness(c, x, y)
-                if score >= 0.7:
-                    best[i][x.id, y.id] = max(best[i][x.id, y.id], score)
+    best = [_pairs(rows, i) for i in range(len(CONFIGURATIONS))]
     table = spark.createDataFrame([(*k, s) for k, s in baseline.items()], "left_id string, right_id string, score double")
-    quality = configurations.judge_configurations(*catalogs, table, [0.7, 0.85], lambda df, name: df.cache())
+    quality = configurations.judge_configurations(*some, table, [0.7, 0.85], lambda df, name: df.cache()).cache()
     got = {(r.threshold_pct, r.family, r.column_set, r.method): (r.tp, r.fp, r.fn) for r in quality.collect()}
     want = {}
     for t in (0.7, 0.85):
@@ -103,7 +108,7 @@ def test_all_configurations(spark, odd, catalogs, rows, baseline):
             found = {k for k, s in best[i].items() if s >= t}
             want[round(100 * t), c.family, c.column_set, c.method] = (len(found & truth), len(found - truth), len(truth - found))
     assert got == want
-    chosen = {(r.threshold_pct, r.family): (r.column_set, r.method) for r in sweep.sweep_best_configurations(spark, odd).collect()}
+    chosen = {(r.threshold_pct, r.family): (r.column_set, r.method) for r in configurations.best_of_families(quality).collect()}
 
     def f_measure(key):
         tp, fp, fn = want[key]
@@ -113,13 +118,15 @@ def test_all_configurations(spark, odd, catalogs, rows, baseline):
     assert chosen == {(t, f): min((-f_measure(k), *k[2:]) for k in want if k[:2] == (t, f))[1:] for t in (70, 85) for f in ("hash", "ngram", "length", "sorted")}
 
 
-def test_hot_blocks(spark, odd, rows):
+def test_hot_blocks(spark, odd, catalogs):
+    rows = [[Row(r) for r in c.distinct().collect()] for c in catalogs]
     members = [defaultdict(lambda: defaultdict(set)) for _ in rows]
     for side, own in zip(members, rows):
         for r in own:
             for block in r.blocks:
                 side["sorted", "none"][block].add(r.id)
-            for c, key in r.keys.items():
+            for i, key in r.keys.items():
+                c = CONFIGURATIONS[i]
                 if c.family == "sorted" and c.method in ("initials", "values"):
                     for block in r.blocks:
                         side[f"sorted_{c.method}", c.column_set][f"{block}-{key}"].add(r.id)
@@ -135,14 +142,15 @@ def test_hot_blocks(spark, odd, rows):
     assert len(got) == len(want) and all(r.pairs == r.n_a * r.n_b for r in got)
 
 
-def test_thresholds_equal_filtering(spark, odd, baseline):
+def test_thresholds_equal_filtering(spark, odd, catalogs):
+    baseline = {(r.left_id, r.right_id) for r in matching.all_pairs_baseline(*catalogs, 0.7).collect()}
     got = {(r.matcher, r.threshold_pct): (r.tp, r.fp, r.fn) for r in sweep.sweep_match_thresholds(spark, odd).collect()}
     jobs = {"signatures": sweep.match_block_signatures, "year_venue": sweep.match_within_year_venue_blocks}
     scores = {name: {(r.left_id, r.right_id): round(r.score, 9) for r in job(spark, odd).collect()} for name, job in jobs.items()}
     for name, found in scores.items():
         for t in (70, 75, 80, 85, 90, 95, 100):
             own = {k for k, s in found.items() if s >= t / 100}
-            assert got.pop((name, t)) == (len(own & set(baseline)), len(own - set(baseline)), len(set(baseline) - own))
+            assert got.pop((name, t)) == (len(own & baseline), len(own - baseline), len(baseline - own))
     assert not got
 
 
