@@ -50,6 +50,8 @@ class TokenPairs:
         self._b_bytes = [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_size = np.array([len(t) for t in self._a_bytes], np.int64)
         self.b_size = np.array([len(t) for t in self._b_bytes], np.int64)
+        #: How ids are kept between two steps: in two bytes if all fit.
+        self.id_type = np.dtype("<u2" if max(len(self._a_bytes), len(self._b_bytes)) <= 1 << 16 else "<u4")
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer, the ids of all texts and where each text's ids stop. An empty text, and
@@ -122,19 +124,12 @@ def _links(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray) -
     return ends, a[np.searchsorted(a_end, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_end, ends)]
 
 
-def _cut_bytes(values: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """One binary value of little-endian 32-bit integers for each run that ends at a stop."""
-    data = values.astype("<i4").tobytes()
-    places = [0, *(4 * stops).tolist()]
-    return pa.array([data[i:j] for i, j in zip(places, places[1:])], pa.binary())
-
-
 _BLOCK_PAIRS = pa.list_(pa.struct([("pair", pa.int64()), ("n", pa.int64())]))
 
 
-def _align(vocabulary: str, model: bytes):
-    """Rows of documents to rows of ids and group sizes. The first row of each block also holds how
-    many links the block has of each pair of ids."""
+def _encode(vocabulary: str, model: bytes):
+    """Rows of documents to rows of ids. The first row of each block also holds how many links the block
+    has of each pair of ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _token_pairs(vocabulary, model)
@@ -142,23 +137,14 @@ def _align(vocabulary: str, model: bytes):
         for batch in batches:
             for first, texts in text_slices(batch, max_bytes=BLOCK_BYTES):
                 (a, a_stop), (b, b_stop) = tokens.encode([t.decode() for t in texts])
-                a_end, b_end = np.cumsum(tokens.a_size[a]), np.cumsum(tokens.b_size[b])
-                filled = np.diff(a_stop, prepend=0) > 0
-                a_cut, b_cut = shared_cuts(a_end, b_end, a_stop[filled], b_stop[filled])
-                groups = np.searchsorted(a_cut, a_stop, "right")
-                pair, n = np.unique(_links(a, b, a_end, b_end)[1], return_counts=True)
+                _, links = _links(a, b, np.cumsum(tokens.a_size[a]), np.cumsum(tokens.b_size[b]))
+                pair, n = np.unique(links, return_counts=True)
                 counted = pa.StructArray.from_arrays([pa.array(pair, pa.int64()), pa.array(n, pa.int64())], fields=list(_BLOCK_PAIRS.value_type))
                 places = pa.array([0] + [len(pair)] * len(texts), pa.int32())
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": batch.column("id").slice(first, len(texts)),
-                        "block": pa.array([block] * len(texts), pa.int64()),
-                        "a": _cut_bytes(a, a_stop),
-                        "b": _cut_bytes(b, b_stop),
-                        "a_sizes": _cut_bytes(np.diff(a_cut, prepend=0), groups),
-                        "b_sizes": _cut_bytes(np.diff(b_cut, prepend=0), groups),
-                        "pairs": pa.ListArray.from_arrays(places, counted),
-                    }
+                sides = [pa.array([ids.tobytes() for ids in np.split(side.astype(tokens.id_type), stops[:-1])], pa.binary()) for side, stops in ((a, a_stop), (b, b_stop))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, len(texts)), pa.array([block] * len(texts), pa.int64()), *sides, pa.ListArray.from_arrays(places, counted)],
+                    ["id", "block", "a", "b", "pairs"],
                 )
                 block += 1
 
@@ -184,19 +170,19 @@ def _group_texts(a, b, a_sizes, b_sizes, stops, ids: int) -> list[str]:
     return [b"".join(map(texts.__getitem__, tokens[i:j].tolist()))[:-1].decode() for i, j in zip(places, places[1:])]
 
 
-def _judge(vocabulary: str, model: bytes):
+def _align(vocabulary: str, model: bytes):
     """A block's documents and the corpus-wide counts of its pairs to finished rows."""
 
-    def ints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        values = column.to_pylist()
-        return np.frombuffer(b"".join(values), "<i4"), np.cumsum([len(v) // 4 for v in values])
-
     def run(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         tokens = _token_pairs(vocabulary, model)
-        (a, a_stop), (b, b_stop) = ints(documents["a"]), ints(documents["b"])
-        (a_sizes, groups), (b_sizes, _) = ints(documents["a_sizes"]), ints(documents["b_sizes"])
-        a_end = np.cumsum(tokens.a_size[a])
-        ends, links = _links(a, b, a_end, np.cumsum(tokens.b_size[b]))
+        values = [documents[side].to_pylist() for side in "ab"]
+        a, b = (np.frombuffer(b"".join(side), tokens.id_type).astype(np.int32) for side in values)
+        a_stop, b_stop = (np.cumsum([len(v) // tokens.id_type.itemsize for v in side]) for side in values)
+        a_end, b_end = np.cumsum(tokens.a_size[a]), np.cumsum(tokens.b_size[b])
+        filled = np.diff(a_stop, prepend=0) > 0
+        a_cut, b_cut = shared_cuts(a_end, b_end, a_stop[filled], b_stop[filled])
+        groups = np.searchsorted(a_cut, a_stop, "right")
+        ends, links = _links(a, b, a_end, b_end)
         pair, total, best = (pairs[c].to_numpy() for c in ("pair", "total", "best"))
         order = np.argsort(pair)
         at = order[np.searchsorted(pair[order], links)] if len(links) else np.zeros(0, np.int64)
@@ -209,7 +195,7 @@ def _judge(vocabulary: str, model: bytes):
         return pa.table(
             {
                 "id": documents["id"],
-                "groups": pa.array(_group_texts(a, b, a_sizes, b_sizes, a_stop + b_stop, ids), pa.string()),
+                "groups": pa.array(_group_texts(a, b, np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0), a_stop + b_stop, ids), pa.string()),
                 "n_a": np.diff(a_stop, prepend=0),
                 "n_b": np.diff(b_stop, prepend=0),
                 "n_groups": np.diff(groups, prepend=0),
@@ -237,8 +223,8 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_column: str
     work = Workspace(docs.sparkSession, "token-alignment")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, block long, a binary, b binary, a_sizes binary, b_sizes binary, pairs array<struct<pair: long, n: long>>"
-    aligned = work.save(rows.mapInArrow(_align(vocabulary, model), schema), "aligned")
+    schema = f"id {kind}, block long, a binary, b binary, pairs array<struct<pair: long, n: long>>"
+    aligned = work.save(rows.mapInArrow(_encode(vocabulary, model), schema), "aligned")
     of_blocks = aligned.where(F.size("pairs") > 0).select("block", F.inline("pairs"))
     totals = of_blocks.groupBy("pair").agg(F.sum("n").alias("total"))
     # At most as many rows share a b id as side a has ids.
@@ -247,5 +233,5 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_column: str
     counted = of_blocks.select(F.col("block").alias("for_block"), "pair").join(totals, "pair")
     counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     result = f"id {kind}, groups string, " + ", ".join(f"{c} long" for c in counts)
-    found = aligned.drop("pairs").groupBy("block").cogroup(counted.groupBy("for_block")).applyInArrow(_judge(vocabulary, model), result)
+    found = aligned.drop("pairs").groupBy("block").cogroup(counted.groupBy("for_block")).applyInArrow(_align(vocabulary, model), result)
     return found.withColumnRenamed("id", id_column)
