@@ -33,7 +33,7 @@ from paperlink.llm.words import Carried, text_slices
 from paperlink.llm.workspace import Workspace
 
 #: Labelled documents the model is fitted on, half of them toxic if there are enough.
-MAX_LABELLED = 12_000
+MAX_LABELLED = 6_000
 #: Words in a sentence.
 WINDOW = 32
 #: Landmarks of each kind, toxic and clean, and the words they are chosen from.
@@ -46,13 +46,13 @@ EVIDENCE = 0.7
 #: Toxic sentences, plain or disguised, that the model would rather miss than reject one clean document.
 CLEAN_COST = 5
 #: Times that the worst windows are looked for.
-FITS = 5
+FITS = 4
 #: Documents with this score or more are toxic.
 TOXIC_FROM = 0.7
 #: Where the border lies between the last clean document and the first toxic one.
 BORDER = 0.25
 #: Squared kernel that a word must be able to reach with a toxic landmark to be compared with them.
-NEAR_SHARE = 0.4
+NEAR_SHARE = 0.5
 
 _GAP_DISCOUNT = 0.6
 _REACH = 4  # letters between the first and the last one of a subsequence
