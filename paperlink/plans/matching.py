@@ -151,14 +151,8 @@ def match_block_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_catalog_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of distinct catalog B ids with equal title initials (id1 < id2)."""
     _, b = read_catalogs(spark, tables_dir)
-    k = blocking.block_title_initials(b).select("paper_id", "block_key").distinct()
-    return (
-        k.alias("x")
-        .join(k.alias("y"), "block_key")
-        .where(F.col("x.paper_id") < F.col("y.paper_id"))
-        .select(F.col("x.paper_id").alias("id1"), F.col("y.paper_id").alias("id2"))
-        .distinct()
-    )
+    k = blocking.block_title_initials(b)
+    return matching.pair_on_keys(k, k, ["block_key"]).where("left_id < right_id").select(F.col("left_id").alias("id1"), F.col("right_id").alias("id2"))
 
 
 #: Places between two records in the sorted order of titles up to which they are compared.
