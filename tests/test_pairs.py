@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from paperlink.operators import matching
+from paperlink.functions import similarity
+from paperlink.operators import evaluate, matching
 
 
 def made_up_rows(seed, ids):
@@ -33,3 +34,34 @@ def test_pairs_that_occur_once_are_not_shuffled(spark, capsys):
     plan = capsys.readouterr().out.splitlines()
     top = next(line for line in plan if not line.startswith("==") and "AdaptiveSparkPlan" not in line)
     assert "Union" in top
+
+
+def test_given_pairs_have_the_score_of_all_pairs(spark):
+    left = spark.createDataFrame(made_up_rows(4, 60), "left_id string, key string, x int")
+    right = spark.createDataFrame(made_up_rows(5, 60), "right_id string, key string, y int")
+    every = {tuple(r) for r in matching.best_pairs_in_blocks(left, right, ["key"], F.col("x") + F.col("y"), 6).collect()}
+    some = sorted(every)[::7]
+    given = spark.createDataFrame([(i, j) for i, j, _ in some] + [("4-0", "nobody")], "left_id string, right_id string")
+    got = matching.best_of_given_pairs(given, left, right, ["key"], F.col("x") + F.col("y"), 6).collect()
+    assert sorted(map(tuple, got)) == some
+
+
+def test_evaluated_matches_are_counted_without_comparing_sets(spark):
+    rows = spark.createDataFrame([(f"{i}", "k", 1.0) for i in range(20)], "id string, key string, score double")
+    left, right = rows.select(F.col("id").alias("left_id"), "key"), rows.select(F.col("id").alias("right_id"), "key")
+    pairs = left.join(right, "key").withColumn("score", F.lit(1.0)).withColumn("matcher", F.lit("m"))
+    found = pairs.where("left_id = right_id")
+    baseline = found.select("left_id", "right_id").union(spark.createDataFrame([("a", "b")], "left_id string, right_id string"))
+    one = evaluate.quality_of_found(pairs, found, baseline).first()
+    assert (one.tp, one.fp, one.fn) == (20, 380, 1)
+    levels = evaluate.quality_of_found_pairs(pairs, found, baseline, "matcher", ["m", "none"], [70, 100])
+    assert {(r.matcher, r.threshold_pct): (r.tp, r.fp, r.fn) for r in levels.collect()} == {
+        ("m", 70): (20, 380, 1), ("m", 100): (20, 380, 1), ("none", 70): (0, 0, 21), ("none", 100): (0, 0, 21)
+    }
+
+
+def test_means_near_a_threshold_are_rounded(spark):
+    values = [0.7, 0.6999999996, 0.6999999994, 0.7 - 1e-7, 0.7 + 1e-7, 0.1, 1.0]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    scores = [F.col("x"), F.col("x"), F.col("x")]
+    assert rows.where(similarity.mean_reaches(scores, 0.7) != (similarity.field_mean(scores) >= 0.7)).isEmpty()
