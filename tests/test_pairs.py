@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paperlink.functions import similarity
@@ -36,6 +37,14 @@ def test_pairs_that_occur_once_are_not_shuffled(spark, capsys):
     assert "Union" in top
 
 
+@pytest.mark.parametrize("baseline", [matching.char_dice_baseline, matching.edit_baseline])
+def test_large_baselines_do_not_shuffle_pairs_that_occur_once(spark, capsys, baseline):
+    rows = spark.createDataFrame([("1", "some title", "an author", 1999, "vldb")], "paper_id string, title string, authors string, year int, venue string")
+    baseline(rows, rows).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert "Union" in next(line for line in plan if not line.startswith("==") and "AdaptiveSparkPlan" not in line)
+
+
 def test_given_pairs_have_the_score_of_all_pairs(spark):
     left = spark.createDataFrame(made_up_rows(4, 60), "left_id string, key string, x int")
     right = spark.createDataFrame(made_up_rows(5, 60), "right_id string, key string, y int")
