@@ -53,3 +53,16 @@ def test_replicate_ids(spark):
     assert all(r["paper_id"] == "p1" and r["title"] == "A Title" for r in first)
     again = sorted(r["paper_id"] for r in variants.replicate(df, 10, "row_key").collect())
     assert again == sorted(r["paper_id"] for r in rows)
+
+
+def test_counting_ids_with_several_keys_lists_no_pairs(spark):
+    """20,000 ids on each side hold the same two of three keys: 400 million pairs, each counted once."""
+    from pyspark.sql import functions as F
+
+    def keyed(name):
+        two = F.explode(F.when(F.col("id") % 2 == 0, F.array(F.lit("x"), F.lit("y"))).otherwise(F.array(F.lit("y"), F.lit("z"))))
+        return spark.range(20_000).select(F.lit("g").alias("grp"), two.alias("block_key"), F.col("id").alias(name))
+
+    counts = variants.count_key_pairs(keyed("left_id"), keyed("right_id"), ["grp"])
+    assert [tuple(r) for r in counts.collect()] == [("g", 400_000_000)]
+    assert variants.without_identity(("identity", "lower")) == ("lower",) and variants.without_identity(("identity",)) == ("identity",)
