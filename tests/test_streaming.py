@@ -75,3 +75,17 @@ def test_streams_read_tables_that_are_folders(spark, odd, tmp_path):
     got = streams.stream_match_title_initials(spark, str(tmp_path))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert streams.stream_match_title_initials(spark, odd).count() == want.count()
+
+
+def test_small_files_share_a_batch(spark, odd, tmp_path):
+    feed, out = str(tmp_path / "lines"), str(tmp_path / "out")
+    read_lines(spark, odd).repartition(5).write.parquet(feed)
+    got = ingest.run_ingest(spark, feed, out, str(tmp_path / "ckpt"), files_per_batch=None)
+    assert os.listdir(f"{out}/records") == ["0"] and got.count() == dumps.dump_records(read_lines(spark, odd)).count()
+
+
+def test_large_blocks_are_matched_in_parts(spark, odd, tmp_path):
+    a, b = read_catalog(spark, odd, "papers_a"), read_catalog(spark, odd, "papers_b")
+    pairs = match.streaming_title_initials_pairs(a, b, part_records=2)
+    want = title_initials_pairs(a, b)
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want.collect()))
