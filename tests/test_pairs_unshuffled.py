@@ -32,3 +32,17 @@ def test_exact_pairs_are_grouped_only_for_repeated_ids(spark, alike, capsys):
     first = steps[steps.index("Union") + 1 :]
     joins = [i for i, s in enumerate(first) if s.endswith("Join")]
     assert not {"Exchange", "HashAggregate", "SortAggregate"} & set(first[: joins[0]])
+
+
+def test_baseline_lists_pairs_of_copies_without_grouping_them(spark, alike, capsys):
+    """Pairs of records are made by the plan's last join, from lists of ids, and go straight to the result."""
+    a, b = read_catalogs(spark, alike)
+    same = operators.F.lit("ann lee").alias("authors")
+    copies = [c.select("paper_id", "title", same, "year", "venue") for c in (a, b)]
+    pairs = operators.all_pairs_baseline(*copies, 0.85)
+    assert pairs.count() == pairs.select("left_id", "right_id").distinct().count() == RECORDS**2
+    capsys.readouterr()
+    pairs.explain("simple")
+    steps = [line.lstrip(" :+-*()0123456789").split("(")[0].split(" ")[0] for line in capsys.readouterr().out.splitlines()]
+    joins = [i for i, s in enumerate(steps) if s.endswith("Join")]
+    assert not {"Exchange", "HashAggregate", "SortAggregate"} & set(steps[: joins[0]])
