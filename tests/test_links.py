@@ -107,6 +107,21 @@ def test_links_of_any_candidates(spark, seed):
     assert {tuple(r) for r in got.collect()} == _greedy(pairs)
 
 
+def test_links_read_a_catalog_for_its_classes_alone(spark):
+    """Once for the records of each class and once for their contents; later steps read the written tables."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"x{i}", f"fast join {i}", "ann lee", 1999, "vldb") for i in range(20)]
+    b = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    assert matching.one_to_one_links(b.mapInArrow(counted, CATALOG_SCHEMA), b).count() == len(rows)
+    assert read.value == 2 * len(rows)
+
+
 def test_no_candidates(spark):
     none = spark.createDataFrame([], CATALOG_SCHEMA)
     assert matching.one_to_one_links(none, none).count() == matching.sorted_neighbor_pairs(none, none).count() == 0
