@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from paperlink.operators import cluster, evaluate
+from paperlink.plans import clusters
 
 
 def union_find(edges):
@@ -123,3 +125,23 @@ def test_cluster_agreement_counts_pairs_of_nodes(spark):
     assert abs(row.precision - row.tp / len(found)) < 1e-12 and abs(row.recall - row.tp / len(truth)) < 1e-12
     alone = evaluate.cluster_agreement(frames[0].limit(0), frames[1].limit(0)).first()
     assert tuple(alone) == (0, 0, 0, 0.0, 0.0, 0.0)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all tables that clustering writes on its way."""
+    plans, write = [], cluster.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return write(df)
+
+    monkeypatch.setattr(cluster, "cut_lineage", noted)
+    return plans
+
+
+def test_clusters_are_numbered_without_their_members(spark, written):
+    found = spark.createDataFrame([("b", "b"), ("c", "b"), ("d", "d"), ("a", "a")], "node string, cluster_id string")
+    got = [tuple(r) for r in clusters.summarize_clusters(found).orderBy("cluster_no").collect()]
+    assert got == [(1, "a", 1, ["a"]), (2, "b", 2, ["b", "c"]), (3, "d", 1, ["d"])]
+    assert written and not any("collect_list" in plan for plan in written)
