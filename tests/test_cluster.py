@@ -140,6 +140,13 @@ def written(monkeypatch):
     return plans
 
 
+def test_rounds_copy_no_rows(spark, written):
+    edges = spark.createDataFrame([(0, i) for i in range(1, 50)] + [(60, 61), (61, 62)], "src long, dst long")
+    got = {r.node: r.cluster_id for r in cluster.connected_components(edges).collect()}
+    assert got == {i: 0 for i in range(50)} | {60: 60, 61: 60, 62: 60}
+    assert written and not any("Generate" in plan for plan in written)
+
+
 def test_clusters_are_numbered_without_their_members(spark, written):
     found = spark.createDataFrame([("b", "b"), ("c", "b"), ("d", "d"), ("a", "a")], "node string, cluster_id string")
     got = [tuple(r) for r in clusters.summarize_clusters(found).orderBy("cluster_no").collect()]
