@@ -140,6 +140,14 @@ def written(monkeypatch):
     return plans
 
 
+def test_blocks_are_linked_without_sorting_their_members(spark, written):
+    members = [(f"k{i % 7}", f"n{i % 40:02d}") for i in range(60)] + [("alone", "z"), (None, "n00"), ("k1", None)]
+    frame = spark.createDataFrame(members, "block_key string, node string")
+    got = {r.node: r.cluster_id for r in cluster.block_components(frame).collect()}
+    assert got == {f"n{i:02d}": "n00" for i in range(40)} | {"z": "z"}
+    assert written and not any("SortAggregate" in plan for plan in written)
+
+
 def test_rounds_copy_no_rows(spark, written):
     edges = spark.createDataFrame([(0, i) for i in range(1, 50)] + [(60, 61), (61, 62)], "src long, dst long")
     got = {r.node: r.cluster_id for r in cluster.connected_components(edges).collect()}
