@@ -148,6 +148,14 @@ def test_blocks_are_linked_without_sorting_their_members(spark, written):
     assert written and not any("SortAggregate" in plan for plan in written)
 
 
+def test_resolving_sorts_no_members_of_blocks(spark, written):
+    rows = [(f"p{i}", f"fast join {'abc'[i % 3]}{i}", "ann lee", 1999, "vldb") for i in range(30)]
+    a = spark.createDataFrame(rows, "paper_id string, title string, authors string, year int, venue string")
+    kept = clusters.resolve(a, a, clusters.title_initials_clusters(a, a)).collect()
+    assert sorted(r.cluster_id for r in kept) == ["a:p0", "a:p1", "a:p11"]
+    assert written and not any("SortAggregate" in plan for plan in written)
+
+
 def test_rounds_copy_no_rows(spark, written):
     edges = spark.createDataFrame([(0, i) for i in range(1, 50)] + [(60, 61), (61, 62)], "src long, dst long")
     got = {r.node: r.cluster_id for r in cluster.connected_components(edges).collect()}
